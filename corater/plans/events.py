@@ -211,8 +211,9 @@ def bracket_text_lines(spark: SparkSession, root: str, out: str | None = None) -
     """Top-2 per user as ``user<TAB>[item:score,item:score]``, written as text."""
     lists = recommendation_lists(recommend(current_prefs(spark, root), 2))
     lines = lists.select("user_id", bracket_line(F.col("user_id"), F.col("items")).alias("line"))
-    out = out or work_folder(spark, "bracket_text")
-    write_lines(lines, out, replace=True)
+    base = out or work_folder(spark, "bracket_text")
+    lines = materialize(lines, base + "/lines")
+    write_lines(lines, base + "/text", replace=True)
     return lines
 
 
@@ -245,8 +246,9 @@ def tuple_text_lines(spark: SparkSession, root: str, out: str | None = None) ->
     ranked = rank_rated_items(feed(spark, root), 2)
     lists = recommendation_lists(ranked)
     lines = lists.select("user_id", tuple_line(F.col("user_id"), F.col("items")).alias("line"))
-    out = out or work_folder(spark, "tuple_text", fresh=True) + "/out"
-    write_lines(lines, out, replace=False)
+    base = out or work_folder(spark, "tuple_text", fresh=True)
+    lines = materialize(lines, base + "/lines")
+    write_lines(lines, base + "/text", replace=False)
     return lines
 
 
