@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corater.functions.formatting import bracket_line, tuple_line
+from corater.operators import approx
 from corater.operators import cooccurrence as co
+from corater.operators import factorization as fz
 from corater.operators import preferences as pf
 from corater.operators.ranking import recommendation_lists, top_k
-from corater.operators.scoring import join_cooccurrence, partial_products, score_items, with_titles
+from corater.operators.scoring import exclude_rated, join_cooccurrence, partial_products, score_items, with_titles
 from corater.plans.recommend import prepared_matrix, rank_rated_items, recommend, recommend_scores
 from corater.session import work_folder
-from corater.sources.files import materialize, write_lines
+from corater.sources.files import cut_lineage, materialize, write_lines
 from corater.sources.tables import RATING_EVENT_COLUMNS, read_table
 
 
@@ -338,3 +340,55 @@ def orphan_item_ratings(spark: SparkSession, root: str) -> DataFrame:
     )
     titles = read_table(spark, root, "titles", ["item_id"])
     return per_item.join(titles, "item_id", "left_anti")
+
+
+# --- sketches and latent factors --------------------------------------------
+
+def approx_item_raters(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct raters per item over all feed rows, from mergeable sketches."""
+    rows = events(spark, root, ["item_id", "user_id"])
+    return approx.distinct_estimate(rows, "item_id", "user_id", "raters_estimate")
+
+
+def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact count, approximate median and 90th percentile of each item's current ratings."""
+    return approx.quantiles(current_prefs(spark, root), "item_id", "rating", [0.5, 0.9], ["median", "p90"])
+
+
+def als_recommend(spark: SparkSession, root: str, k: int = 2, neighbours: int = 10) -> DataFrame:
+    """Top-k unrated items per user by a latent-factor model of the current ratings.
+
+    Candidates are the ``neighbours`` most co-occurring items of each item the
+    user prefers (so no user x item product is formed); the model's predicted
+    rating ranks them.
+    """
+    prefs = cut_lineage(current_prefs(spark, root))
+    data = fz.IndexedRatings(prefs)
+    model = fz.train(data.ratings)
+    near = top_k(co.cooccurrence(prefs).where(F.col("item_id") != F.col("other_item_id")),
+                 neighbours, group="item_id", item="other_item_id", score="count")
+    pairs = prefs.join(near.select("item_id", "other_item_id"), "item_id").select(
+        "user_id", F.col("other_item_id").alias("item_id")
+    ).distinct()
+    candidates = exclude_rated(pairs, prefs)
+    scored = fz.predict(model, data.attach(candidates)).select(
+        "user_id", "item_id", F.col("prediction").cast("double").alias("score")
+    )
+    return top_k(scored, k)
+
+
+def als_rating_prediction(spark: SparkSession, root: str, test_percent: int = 10) -> DataFrame:
+    """Accuracy of a factorization model on held-out current ratings, as a one-row report.
+
+    A stable hash of (user, item) holds out ``test_percent`` percent of the
+    preferences; the model is trained on the rest.
+    """
+    prefs = cut_lineage(current_prefs(spark, root))
+    data = fz.IndexedRatings(prefs)
+    train_rows, test_rows = fz.held_out(data.ratings, test_percent)
+    model = fz.train(train_rows)
+    predicted = cut_lineage(fz.predict(model, test_rows))
+    metrics = fz.accuracy(predicted)
+    row = (train_rows.count(), test_rows.count(), predicted.count(), metrics["rmse"], metrics["mae"])
+    schema = "train_rows bigint, test_rows bigint, predicted bigint, rmse double, mae double"
+    return spark.createDataFrame([row], schema)
