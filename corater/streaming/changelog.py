@@ -1,0 +1,132 @@
+"""Per-user stateful maintenance of current ratings and co-occurrence.
+
+The stream of rating rows is grouped by user; each user's state holds the
+current (event time, rating) of every item they rated.  For every micro-batch
+the operator emits an append-only *changelog*:
+
+* ``kind = 'rating'`` - an item's current rating changed (``old_rating`` is the
+  previous current value, null for a first rating; ``delta`` is +1/-1/0 for the
+  item's count of users with a non-zero current rating);
+* ``kind = 'pair'``  - the user's set of non-zero items changed, so the
+  co-occurrence cell (item, other item) moves by ``delta`` (+1 or -1).
+
+A late row never overwrites a newer one: the current value only moves to a
+greater (event time, rating).  Copies of a row therefore change nothing, and
+the changelog can be folded into keyed tables by plain aggregations - the final
+fold equals the batch computation however the stream was split into batches.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+# The state function runs in Python workers; ship this module's code with it so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CHANGE_SCHEMA = (
+    "kind string, user_id bigint, item_id bigint, other_item_id bigint, "
+    "rating double, old_rating double, event_us bigint, delta bigint"
+)
+STATE_SCHEMA = "items array<bigint>, times array<bigint>, ratings array<double>"
+_COLUMNS = ["kind", "user_id", "item_id", "other_item_id", "rating", "old_rating", "event_us", "delta"]
+
+
+def _pair_rows(left: np.ndarray, right: np.ndarray, delta: int) -> pd.DataFrame:
+    return pd.DataFrame({
+        "kind": "pair",
+        "item_id": np.repeat(left, len(right)),
+        "other_item_id": np.tile(right, len(left)),
+        "delta": delta,
+    })
+
+
+def pair_deltas(before: set, after: set) -> pd.DataFrame:
+    """Cells of ``after x after`` minus cells of ``before x before``, as +1/-1 rows."""
+    added = np.array(sorted(after - before), dtype="int64")
+    removed = np.array(sorted(before - after), dtype="int64")
+    kept_after = np.array(sorted(after - set(added.tolist())), dtype="int64")
+    kept_before = np.array(sorted(before - set(removed.tolist())), dtype="int64")
+    everything_after = np.array(sorted(after), dtype="int64")
+    everything_before = np.array(sorted(before), dtype="int64")
+    parts = []
+    if len(added):
+        parts += [_pair_rows(added, everything_after, 1), _pair_rows(kept_after, added, 1)]
+    if len(removed):
+        parts += [_pair_rows(removed, everything_before, -1), _pair_rows(kept_before, removed, -1)]
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=["kind", "item_id", "other_item_id", "delta"])
+
+
+def _advance_user(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    user = int(key[0])
+    current: dict[int, tuple[int, float]] = {}
+    if state.exists:
+        items, times, ratings = state.get
+        current = {int(i): (int(t), float(r)) for i, t, r in zip(items, times, ratings)}
+    before = {i for i, (_, r) in current.items() if r != 0}
+    incoming = pd.concat(list(batches), ignore_index=True)
+    incoming = incoming[incoming["rating"].notna()]
+    changes = []
+    if len(incoming):
+        incoming = incoming.rename(columns={"event_us": "t"}).sort_values(["item_id", "t", "rating"])
+        best = incoming.groupby("item_id", sort=False).tail(1)
+        for item, t, r in zip(best["item_id"].tolist(), best["t"].tolist(), best["rating"].tolist()):
+            old = current.get(item)
+            if old is None or (t, r) > old:
+                old_r = None if old is None else old[1]
+                delta = int(r != 0) - int(old_r is not None and old_r != 0)
+                changes.append(("rating", user, item, None, r, old_r, t, delta))
+                current[item] = (t, r)
+    after = {i for i, (_, r) in current.items() if r != 0}
+    if changes:
+        items = sorted(current)
+        state.update((items, [current[i][0] for i in items], [current[i][1] for i in items]))
+    out = pd.DataFrame(changes, columns=_COLUMNS)
+    pairs = pair_deltas(before, after)
+    if len(pairs):
+        pairs = pairs.assign(user_id=user)
+        out = pd.concat([out, pairs.reindex(columns=_COLUMNS)], ignore_index=True)
+    if len(out):
+        yield out.astype({"user_id": "int64", "item_id": "int64", "event_us": "Int64", "other_item_id": "Int64",
+                          "delta": "int64"})
+
+
+def rating_changelog(ratings: DataFrame) -> DataFrame:
+    """Changelog rows (see module doc) from a stream of ``user_id, item_id, rating, event_time``."""
+    rows = ratings.where(F.col("rating").isNotNull() & ~F.isnan("rating")).select(
+        "user_id", "item_id", "rating", F.unix_micros("event_time").alias("event_us")
+    )
+    return rows.groupBy("user_id").applyInPandasWithState(
+        _advance_user, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+# --- folds of the changelog into keyed tables ---------------------------------
+
+def fold_latest(changes: DataFrame) -> DataFrame:
+    """``user_id, item_id, rating, event_time``: the current rating of every pair seen."""
+    rows = changes.where(F.col("kind") == "rating")
+    best = rows.groupBy("user_id", "item_id").agg(F.max(F.struct("event_us", "rating")).alias("b"))
+    return best.select("user_id", "item_id", F.col("b.rating").alias("rating"),
+                       F.timestamp_micros(F.col("b.event_us")).alias("event_time"))
+
+
+def fold_rater_counts(changes: DataFrame) -> DataFrame:
+    """``item_id, raters``: users whose current rating of the item is non-zero (may be 0)."""
+    rows = changes.where(F.col("kind") == "rating")
+    return rows.groupBy("item_id").agg(F.sum("delta").alias("raters"))
+
+
+def fold_cooccurrence(changes: DataFrame) -> DataFrame:
+    """``item_id, other_item_id, count`` of the current non-zero ratings, count > 0."""
+    rows = changes.where(F.col("kind") == "pair")
+    cells = rows.groupBy("item_id", "other_item_id").agg(F.sum("delta").alias("count"))
+    return cells.where(F.col("count") > 0)
