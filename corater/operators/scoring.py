@@ -10,14 +10,18 @@ a hash aggregate and never written out whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.operators import block_product
 from corater.operators.cooccurrence import row_counts
-from corater.operators.skew import CELL_OUTPUT_BUDGET, block_join, output_partitions
+from corater.operators.ranking import top_k
+from corater.operators.skew import CELL_OUTPUT_BUDGET, attach_small, block_join, output_partitions
 
 
-def _item_split_plan(left: DataFrame, cooc: DataFrame, budget: int):
+def _item_split_plan(left: DataFrame, cooc: DataFrame, budget: int, rater: str = "user_id"):
     """Split factors for items whose raters x row length exceed one cell's budget."""
     block = max(1, int(budget ** 0.5))
     raters = left.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
@@ -60,14 +64,98 @@ def partial_products(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
     )
 
 
-def score_items(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
+# Partial products and matrix-row copies aimed at per grid task of the block product.
+TASK_PRODUCTS = 50_000_000
+TASK_COPIES = 4_000_000
+
+
+def _user_split_plan(prefs: DataFrame, cells: DataFrame, budget: int):
+    """Split factors for users whose partial products exceed ``budget``, and totals.
+
+    Returns (hot users, total partial products, total matrix cells).
+    """
+    row_len = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("cells")).persist()
+    total_cells = row_len.agg(F.sum("cells")).first()[0] or 0
+    per_user = prefs.join(row_len, "item_id").groupBy("user_id").agg(F.sum("cells").alias("products"))
+    per_user = per_user.persist()
+    total = per_user.agg(F.sum("products")).first()[0] or 0
+    hot = per_user.where(F.col("products") > budget).select(
+        "user_id", F.ceil(F.col("products") / F.lit(budget)).cast("int").alias("splits")
+    )
+    return hot, total, total_cells
+
+
+def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated: bool,
+                 budget: int) -> DataFrame:
+    """``user_id, item_id, score`` from the block product (every score, or per-user top k)."""
+    spark = prefs.sparkSession
+    prefs = prefs.select("user_id", "item_id", "rating")
+    cells = cooc.select("item_id", "other_item_id", "count")
+    hot, total, total_cells = _user_split_plan(prefs, cells, budget * 16)
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(floor, math.ceil(total / TASK_PRODUCTS))
+    copies_bound = min(parts * total_cells, total)
+    blocks = max(1, math.ceil(copies_bound / parts / TASK_COPIES))
+
+    splits = F.coalesce(F.col("splits"), F.lit(1))
+    bucket = F.pmod(F.xxhash64("item_id"), splits)
+    tagged = attach_small(prefs, hot, "user_id").select(
+        "user_id", "item_id", "rating", splits.alias("splits"),
+        F.pmod(F.xxhash64("user_id", bucket), F.lit(parts)).cast("int").alias("p"),
+    )
+    needed = tagged.select("p", "item_id").distinct()
+    row_splits, _ = _item_split_plan(needed, cells, budget)
+    copies = block_join(needed, cells, "item_id", "p", "other_item_id", row_splits,
+                        output_partitions(spark, min(copies_bound, total)))
+    copies = copies.select("p", "item_id", "other_item_id", "count",
+                           F.pmod(F.xxhash64("other_item_id"), F.lit(blocks)).cast("int").alias("jc"))
+    left = tagged.withColumn("jc", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Fresh column identities: both sides descend from the same preferences.
+    left = left.select(*[F.col(c).alias(c) for c in left.columns])
+    copies = copies.select(*[F.col(c).alias(c) for c in copies.columns])
+    out = (
+        left.groupBy("p", "jc")
+        .cogroup(copies.groupBy("p", "jc"))
+        .applyInPandas(block_product.kernel(k, exclude_rated), block_product.OUT_SCHEMA)
+    )
+    whole = out.where(~F.col("partial")).select("user_id", "item_id", "score")
+    merged = (
+        out.where(F.col("partial")).groupBy("user_id", "item_id").agg(F.sum("score").alias("score"))
+        .where(F.col("score") != 0)
+    )
+    if exclude_rated:
+        merged = exclude_rated_items(merged, prefs)
+    return whole.unionByName(merged)
+
+
+def score_items(prefs: DataFrame, cooc: DataFrame, budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
     """``user_id, item_id, score``: ``S(u,j)`` for every candidate with a non-zero score.
 
+    Computed by the block product (see :mod:`corater.operators.block_product`):
+    preferences go to user partitions, matrix-row copies to (partition, column
+    block) cells, and each grid cell accumulates its scores densely in one task.
     Already-rated items stay candidates; exact cancellations to 0 are left out.
     """
-    products = partial_products(prefs, cooc)
-    scores = products.groupBy("user_id", "item_id").agg(F.sum("contribution").alias("score"))
-    return scores.where(F.col("score") != 0)
+    return _grid_scores(prefs, cooc, None, False, budget)
+
+
+def top_scores(prefs: DataFrame, cooc: DataFrame, k: int = 2, exclude_rated: bool = False,
+               budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
+    """``user_id, rank, item_id, score``: each user's k best non-zero scores, ties to the lower item.
+
+    Each grid cell keeps only its per-user top k, so at most ``k`` rows per user
+    and column block leave the tasks; the final ranking merges those.
+    """
+    return top_k(_grid_scores(prefs, cooc, k, exclude_rated, budget), k)
+
+
+def summed_scores(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
+    """``S(u,j)`` by a plain join and sum: the reference form the block product must equal."""
+    joined = prefs.select("user_id", "item_id", "rating").join(cooc.select("item_id", "other_item_id", "count"),
+                                                               "item_id")
+    sums = joined.groupBy("user_id", F.col("other_item_id").alias("item_id")).agg(
+        F.sum(F.col("rating") * F.col("count")).alias("score"))
+    return sums.where(F.col("score") != 0)
 
 
 def score_rated_items(ratings: DataFrame) -> DataFrame:
@@ -107,7 +195,7 @@ def duplicate_matrix_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
-def exclude_rated(scores: DataFrame, prefs: DataFrame) -> DataFrame:
+def exclude_rated_items(scores: DataFrame, prefs: DataFrame) -> DataFrame:
     """Scores of items the user does not already prefer (a left anti join)."""
     return scores.join(prefs.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
 

@@ -20,8 +20,8 @@ from corater.operators import cooccurrence as co
 from corater.operators import factorization as fz
 from corater.operators import preferences as pf
 from corater.operators.ranking import recommendation_lists, top_k
-from corater.operators.scoring import exclude_rated, join_cooccurrence, partial_products, score_items, with_titles
-from corater.plans.recommend import prepared_matrix, rank_rated_items, recommend, recommend_scores
+from corater.operators.scoring import exclude_rated_items, join_cooccurrence, partial_products, score_items, with_titles
+from corater.plans.recommend import prepared_matrix, rank_rated_items, recommend
 from corater.session import work_folder
 from corater.sources.files import cut_lineage, materialize, write_lines
 from corater.sources.tables import RATING_EVENT_COLUMNS, read_table
@@ -370,7 +370,7 @@ def als_recommend(spark: SparkSession, root: str, k: int = 2, neighbours: int =
     pairs = prefs.join(near.select("item_id", "other_item_id"), "item_id").select(
         "user_id", F.col("other_item_id").alias("item_id")
     ).distinct()
-    candidates = exclude_rated(pairs, prefs)
+    candidates = exclude_rated_items(pairs, prefs)
     scored = fz.predict(model, data.attach(candidates)).select(
         "user_id", "item_id", F.col("prediction").cast("double").alias("score")
     )

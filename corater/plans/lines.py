@@ -20,7 +20,8 @@ from corater.functions.formatting import bracket_line, tuple_line
 from corater.operators import cooccurrence as co
 from corater.operators import preferences as pf
 from corater.operators.ranking import recommendation_lists, top_k
-from corater.plans.recommend import prepared_matrix, rank_rated_items, recommend_scores
+from corater.plans.recommend import prepared_matrix, rank_rated_items
+from corater.operators.scoring import top_scores
 from corater.session import work_folder
 from corater.sources import lines as ln
 from corater.sources.files import materialize, write_lines
@@ -93,7 +94,7 @@ def recommend_from_lines(spark: SparkSession, root: str, out: str | None = None,
     vectors = materialize(pf.user_vectors(pf.greatest_ratings(parsed)), base + "/user_vectors")
     prefs, cooc = prepared_matrix(pf.split_user_vectors(vectors))
     materialize(co.cooccurrence_rows(cooc), base + "/cooccurrence")
-    ranked = materialize(top_k(recommend_scores(prefs, cooc), k), base + "/ranked")
+    ranked = materialize(top_scores(prefs, cooc, k), base + "/ranked")
     _write_bracket(ranked, base + "/recommendations")
     return ranked
 
@@ -113,7 +114,7 @@ def recommend_from_delimited_lines(spark: SparkSession, root: str, out: str | No
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "delimited")
     base = out or work_folder(spark, "delimited_recommendations")
     prefs, cooc = prepared_matrix(_seq_prefs(parsed))
-    ranked = materialize(top_k(recommend_scores(prefs, cooc), k), base + "/ranked")
+    ranked = materialize(top_scores(prefs, cooc, k), base + "/ranked")
     _write_bracket(ranked, base + "/text")
     return ranked
 
@@ -125,7 +126,7 @@ def recommend_from_ingested_lines(spark: SparkSession, root: str, out: str | Non
     good, bad = ln.ingest(ln.visible(rating_lines(spark, root)))
     bad.write.mode("overwrite").parquet(base + "/set_aside")
     prefs, cooc = prepared_matrix(_seq_prefs(good))
-    ranked = top_k(recommend_scores(prefs, cooc), k)
+    ranked = top_scores(prefs, cooc, k)
     return materialize(ranked, base + "/ranked")
 
 

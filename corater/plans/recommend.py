@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 
 from corater.operators.cooccurrence import cooccurrence
 from corater.operators.ranking import top_k
-from corater.operators.scoring import exclude_rated as drop_rated
-from corater.operators.scoring import score_items, score_rated_items
+from corater.operators.scoring import score_rated_items, top_scores
 from corater.sources.files import cut_lineage
 
 
@@ -29,18 +28,13 @@ def prepared_matrix(prefs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return prefs, cooc
 
 
-def recommend_scores(prefs: DataFrame, cooc: DataFrame, exclude_rated: bool = False) -> DataFrame:
-    scores = score_items(prefs, cooc)
-    return drop_rated(scores, prefs) if exclude_rated else scores
-
-
 def recommend(prefs: DataFrame, k: int = 2, exclude_rated: bool = False) -> DataFrame:
     """``user_id, rank, item_id, score``: top-k of ``S(u,j) = sum_i r(u,i) C(i,j)``, S != 0.
 
     ``prefs`` holds non-zero current ratings, one per user and item.
     """
     prefs, cooc = prepared_matrix(prefs)
-    return top_k(recommend_scores(prefs, cooc, exclude_rated), k)
+    return top_scores(prefs, cooc, k, exclude_rated)
 
 
 def rank_rated_items(ratings: DataFrame, k: int = 2) -> DataFrame:

@@ -49,3 +49,20 @@ def test_split_scoring_join_equals_plain_scores(spark):
     cols = ["user_id", "item_id", "rating", "other_item_id", "count"]
     assert rows_of(split, cols) == rows_of(plain, cols)
     assert len(rows_of(score_items(prefs, cooc))) > 0
+
+
+def test_block_product_equals_plain_sum(spark, monkeypatch):
+    from corater.operators import scoring
+    from corater.operators.ranking import top_k
+
+    prefs = _prefs(spark, seed=11)
+    cooc = co.cooccurrence(prefs)
+    want = rows_of(scoring.summed_scores(prefs, cooc))
+    # Tiny budgets force hot-user splits, several user partitions and column blocks.
+    monkeypatch.setattr(scoring, "TASK_PRODUCTS", 500)
+    monkeypatch.setattr(scoring, "TASK_COPIES", 50)
+    assert rows_of(scoring.score_items(prefs, cooc, budget=8)) == want
+    got_top = rows_of(scoring.top_scores(prefs, cooc, 3, budget=8))
+    assert got_top == rows_of(top_k(scoring.summed_scores(prefs, cooc), 3))
+    excluded = scoring.exclude_rated_items(scoring.summed_scores(prefs, cooc), prefs)
+    assert rows_of(scoring.top_scores(prefs, cooc, 2, exclude_rated=True, budget=8)) == rows_of(top_k(excluded, 2))
