@@ -64,25 +64,43 @@ def partial_products(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
     )
 
 
-# Partial products and matrix-row copies aimed at per grid task of the block product.
+# Sizing of the block-product grid: preferences one task may hold, matrix-row copies
+# and partial products aimed at per task.
+TASK_PREFS = 5_000_000
 TASK_PRODUCTS = 50_000_000
 TASK_COPIES = 4_000_000
 
 
-def _user_split_plan(prefs: DataFrame, cells: DataFrame, budget: int):
-    """Split factors for users whose partial products exceed ``budget``, and totals.
+def _user_split_plan(prefs: DataFrame, cells: DataFrame):
+    """Per-user partial products and matrix totals.
 
-    Returns (hot users, total partial products, total matrix cells).
+    Returns (per-user products, number of preferences, total products, total cells).
     """
     row_len = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("cells")).persist()
     total_cells = row_len.agg(F.sum("cells")).first()[0] or 0
-    per_user = prefs.join(row_len, "item_id").groupBy("user_id").agg(F.sum("cells").alias("products"))
+    per_user = prefs.join(row_len, "item_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cells").alias("products"))
     per_user = per_user.persist()
-    total = per_user.agg(F.sum("products")).first()[0] or 0
-    hot = per_user.where(F.col("products") > budget).select(
-        "user_id", F.ceil(F.col("products") / F.lit(budget)).cast("int").alias("splits")
-    )
-    return hot, total, total_cells
+    n_prefs, total = per_user.agg(F.sum("n"), F.sum("products")).first()
+    return per_user, n_prefs or 0, total or 0, total_cells
+
+
+def grid_shape(spark, n_prefs: int, total: int, total_cells: int, max_user_products: int):
+    """(user partitions, column blocks, hot-user threshold) of the block product.
+
+    User partitions only as many as preference memory needs, since every user
+    partition needs its own copy of the popular matrix rows; parallelism and
+    the per-task product bound come from column blocks, which split the matrix
+    without copying it.  A user whose products per column block still exceed
+    the task bound is spread over several user partitions.
+    """
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, math.ceil(n_prefs / TASK_PREFS))
+    copies = min(parts * total_cells, total)
+    blocks = max(math.ceil(copies / parts / TASK_COPIES), math.ceil(total / parts / TASK_PRODUCTS),
+                 math.ceil(floor / parts), 1)
+    user_splits = math.ceil(max_user_products / blocks / TASK_PRODUCTS)
+    return max(parts, user_splits), blocks, blocks * TASK_PRODUCTS
 
 
 def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated: bool,
@@ -91,11 +109,12 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
     spark = prefs.sparkSession
     prefs = prefs.select("user_id", "item_id", "rating")
     cells = cooc.select("item_id", "other_item_id", "count")
-    hot, total, total_cells = _user_split_plan(prefs, cells, budget * 16)
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(floor, math.ceil(total / TASK_PRODUCTS))
+    per_user, n_prefs, total, total_cells = _user_split_plan(prefs, cells)
+    max_user = per_user.agg(F.max("products")).first()[0] or 0
+    parts, blocks, user_bound = grid_shape(spark, n_prefs, total, total_cells, max_user)
+    hot = per_user.where(F.col("products") > user_bound).select(
+        "user_id", F.ceil(F.col("products") / F.lit(user_bound)).cast("int").alias("splits"))
     copies_bound = min(parts * total_cells, total)
-    blocks = max(1, math.ceil(copies_bound / parts / TASK_COPIES))
 
     splits = F.coalesce(F.col("splits"), F.lit(1))
     bucket = F.pmod(F.xxhash64("item_id"), splits)

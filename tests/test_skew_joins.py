@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from conftest import rows_of
 from corater.operators import cooccurrence as co
 from corater.operators.scoring import join_cooccurrence, score_items
@@ -51,16 +53,20 @@ def test_split_scoring_join_equals_plain_scores(spark):
     assert len(rows_of(score_items(prefs, cooc))) > 0
 
 
-def test_block_product_equals_plain_sum(spark, monkeypatch):
+@pytest.mark.parametrize("shape", [
+    {"TASK_PREFS": 30, "TASK_PRODUCTS": 500, "TASK_COPIES": 10**9},
+    {"TASK_PREFS": 10**9, "TASK_PRODUCTS": 400, "TASK_COPIES": 60},
+])
+def test_block_product_equals_plain_sum(spark, monkeypatch, shape):
     from corater.operators import scoring
     from corater.operators.ranking import top_k
 
     prefs = _prefs(spark, seed=11)
     cooc = co.cooccurrence(prefs)
     want = rows_of(scoring.summed_scores(prefs, cooc))
-    # Tiny budgets force hot-user splits, several user partitions and column blocks.
-    monkeypatch.setattr(scoring, "TASK_PRODUCTS", 500)
-    monkeypatch.setattr(scoring, "TASK_COPIES", 50)
+    # Tiny task bounds force hot-user splits, several user partitions or many column blocks.
+    for name, value in shape.items():
+        monkeypatch.setattr(scoring, name, value)
     assert rows_of(scoring.score_items(prefs, cooc, budget=8)) == want
     got_top = rows_of(scoring.top_scores(prefs, cooc, 3, budget=8))
     assert got_top == rows_of(top_k(scoring.summed_scores(prefs, cooc), 3))
