@@ -1,7 +1,7 @@
 """Column-level building blocks: parsing, formatting and text cleaning."""
 
 from corater.functions.cleaning import clean_text, tokens
-from corater.functions.formatting import bracket_line, float_text, tuple_line
+from corater.functions.formatting import bracket_line, text_lists, tuple_line, with_float_text
 from corater.functions.parsing import delimited_reading, digits_reading, hidden_segment, top_level_dat
 
 __all__ = [
@@ -9,9 +9,10 @@ __all__ = [
     "clean_text",
     "delimited_reading",
     "digits_reading",
-    "float_text",
     "hidden_segment",
     "tokens",
     "top_level_dat",
+    "text_lists",
     "tuple_line",
+    "with_float_text",
 ]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corater.functions.formatting import bracket_line, tuple_line
+from corater.functions.formatting import bracket_line, text_lists, tuple_line
 from corater.operators import approx
 from corater.operators import cooccurrence as co
 from corater.operators import factorization as fz
@@ -211,7 +211,7 @@ def recommendation_lists_job(spark: SparkSession, root: str) -> DataFrame:
 
 def bracket_text_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Top-2 per user as ``user<TAB>[item:score,item:score]``, written as text."""
-    lists = recommendation_lists(recommend(current_prefs(spark, root), 2))
+    lists = text_lists(recommend(current_prefs(spark, root), 2))
     lines = lists.select("user_id", bracket_line(F.col("user_id"), F.col("items")).alias("line"))
     base = out or work_folder(spark, "bracket_text")
     lines = materialize(lines, base + "/lines")
@@ -246,7 +246,7 @@ def tuple_text_lines(spark: SparkSession, root: str, out: str | None = None) ->
     ``out`` is given.
     """
     ranked = rank_rated_items(feed(spark, root), 2)
-    lists = recommendation_lists(ranked)
+    lists = text_lists(ranked)
     lines = lists.select("user_id", tuple_line(F.col("user_id"), F.col("items")).alias("line"))
     base = out or work_folder(spark, "tuple_text", fresh=True)
     lines = materialize(lines, base + "/lines")

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.functions.formatting import bracket_line, tuple_line
+from corater.functions.formatting import bracket_line, text_lists, tuple_line
 from corater.operators import cooccurrence as co
 from corater.operators import preferences as pf
-from corater.operators.ranking import recommendation_lists, top_k
+from corater.operators.ranking import top_k
 from corater.plans.recommend import prepared_matrix, rank_rated_items
 from corater.operators.scoring import top_scores
 from corater.session import work_folder
@@ -100,7 +100,7 @@ def recommend_from_lines(spark: SparkSession, root: str, out: str | None = None,
 
 
 def _write_bracket(ranked: DataFrame, path: str) -> None:
-    lists = recommendation_lists(ranked)
+    lists = text_lists(ranked)
     write_lines(lists.select(bracket_line(F.col("user_id"), F.col("items")).alias("line")), path, replace=True)
 
 
@@ -139,7 +139,7 @@ def rank_rated_from_lines(spark: SparkSession, root: str, out: str | None = None
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "delimited")
     base = out or work_folder(spark, "script_output", fresh=True)
     ranked = materialize(rank_rated_items(parsed.select("user_id", "item_id", "rating"), k), base + "/ranked")
-    lists = recommendation_lists(ranked)
+    lists = text_lists(ranked)
     path = base + "/out"
     write_lines(lists.select(tuple_line(F.col("user_id"), F.col("items")).alias("line")), path, replace=False)
     return ranked
