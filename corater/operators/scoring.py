@@ -74,15 +74,16 @@ TASK_COPIES = 4_000_000
 def _user_split_plan(prefs: DataFrame, cells: DataFrame):
     """Per-user partial products and matrix totals.
 
-    Returns (per-user products, number of preferences, total products, total cells).
+    Returns (per-user products, number of preferences, total products, total
+    cells, largest per-user products).
     """
     row_len = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("cells")).persist()
     total_cells = row_len.agg(F.sum("cells")).first()[0] or 0
     per_user = prefs.join(row_len, "item_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("cells").alias("products"))
     per_user = per_user.persist()
-    n_prefs, total = per_user.agg(F.sum("n"), F.sum("products")).first()
-    return per_user, n_prefs or 0, total or 0, total_cells
+    n_prefs, total, most = per_user.agg(F.sum("n"), F.sum("products"), F.max("products")).first()
+    return per_user, n_prefs or 0, total or 0, total_cells, most or 0
 
 
 def grid_shape(spark, n_prefs: int, total: int, total_cells: int, max_user_products: int):
@@ -109,8 +110,7 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
     spark = prefs.sparkSession
     prefs = prefs.select("user_id", "item_id", "rating")
     cells = cooc.select("item_id", "other_item_id", "count")
-    per_user, n_prefs, total, total_cells = _user_split_plan(prefs, cells)
-    max_user = per_user.agg(F.max("products")).first()[0] or 0
+    per_user, n_prefs, total, total_cells, max_user = _user_split_plan(prefs, cells)
     parts, blocks, user_bound = grid_shape(spark, n_prefs, total, total_cells, max_user)
     hot = per_user.where(F.col("products") > user_bound).select(
         "user_id", F.ceil(F.col("products") / F.lit(user_bound)).cast("int").alias("splits"))
@@ -122,10 +122,14 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
         "user_id", "item_id", "rating", splits.alias("splits"),
         F.pmod(F.xxhash64("user_id", bucket), F.lit(parts)).cast("int").alias("p"),
     )
-    needed = tagged.select("p", "item_id").distinct()
-    row_splits, _ = _item_split_plan(needed, cells, budget)
-    copies = block_join(needed, cells, "item_id", "p", "other_item_id", row_splits,
-                        output_partitions(spark, min(copies_bound, total)))
+    if parts == 1:
+        # One user partition needs every row: route the cells without copying them.
+        copies = cells.withColumn("p", F.lit(0))
+    else:
+        needed = tagged.select("p", "item_id").distinct()
+        row_splits, _ = _item_split_plan(needed, cells, budget)
+        copies = block_join(needed, cells, "item_id", "p", "other_item_id", row_splits,
+                            output_partitions(spark, min(copies_bound, total)))
     copies = copies.select("p", "item_id", "other_item_id", "count",
                            F.pmod(F.xxhash64("other_item_id"), F.lit(blocks)).cast("int").alias("jc"))
     left = tagged.withColumn("jc", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
