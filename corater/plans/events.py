@@ -381,7 +381,8 @@ def als_rating_prediction(spark: SparkSession, root: str, test_percent: int = 10
     """Accuracy of a factorization model on held-out current ratings, as a one-row report.
 
     A stable hash of (user, item) holds out ``test_percent`` percent of the
-    preferences; the model is trained on the rest.
+    preferences; the model is trained on the rest.  ``baseline_rmse`` is the
+    error of predicting the training mean, for comparison.
     """
     prefs = cut_lineage(current_prefs(spark, root))
     data = fz.IndexedRatings(prefs)
@@ -389,6 +390,8 @@ def als_rating_prediction(spark: SparkSession, root: str, test_percent: int = 10
     model = fz.train(train_rows)
     predicted = cut_lineage(fz.predict(model, test_rows))
     metrics = fz.accuracy(predicted)
-    row = (train_rows.count(), test_rows.count(), predicted.count(), metrics["rmse"], metrics["mae"])
-    schema = "train_rows bigint, test_rows bigint, predicted bigint, rmse double, mae double"
+    row = (train_rows.count(), test_rows.count(), predicted.count(), metrics["rmse"], metrics["mae"],
+           fz.baseline_rmse(train_rows, test_rows))
+    schema = ("train_rows bigint, test_rows bigint, predicted bigint, rmse double, mae double, "
+              "baseline_rmse double")
     return spark.createDataFrame([row], schema)
