@@ -95,11 +95,13 @@ def grid_shape(spark, n_prefs: int, total: int, total_cells: int, max_user_produ
     without copying it.  A user whose products per column block still exceed
     the task bound is spread over several user partitions.
     """
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
     parts = max(1, math.ceil(n_prefs / TASK_PREFS))
     copies = min(parts * total_cells, total)
+    # Enough cells to occupy every core, unless the copied preferences would outweigh the products.
+    for_cores = min(math.ceil(cores / parts), max(1, total // max(n_prefs, 1)))
     blocks = max(math.ceil(copies / parts / TASK_COPIES), math.ceil(total / parts / TASK_PRODUCTS),
-                 math.ceil(floor / parts), 1)
+                 for_cores, 1)
     user_splits = math.ceil(max_user_products / blocks / TASK_PRODUCTS)
     return max(parts, user_splits), blocks, blocks * TASK_PRODUCTS
 

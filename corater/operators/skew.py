@@ -47,8 +47,8 @@ def attach_small(df: DataFrame, small: DataFrame, key, how: str = "left",
 
 
 def output_partitions(spark, estimated_rows: int, target: int = PARTITION_OUTPUT_TARGET) -> int:
-    """Partitions for a join whose output is about ``estimated_rows`` rows."""
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for a join whose output is about ``estimated_rows`` rows (at least one per core)."""
+    floor = spark.sparkContext.defaultParallelism
     wanted = math.ceil(max(estimated_rows, 1) / target)
     return max(floor, min(wanted, MAX_PARTITIONS))
 
