@@ -175,7 +175,7 @@ def top_scores(prefs: DataFrame, cooc: DataFrame, k: int = 2, exclude_rated: boo
 
 
 def summed_scores(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
-    """``S(u,j)`` by a plain join and sum: the reference form the block product must equal."""
+    """``S(u,j)`` by a plain join and sum: the plain form the block product must equal."""
     joined = prefs.select("user_id", "item_id", "rating").join(cooc.select("item_id", "other_item_id", "count"),
                                                                "item_id")
     sums = joined.groupBy("user_id", F.col("other_item_id").alias("item_id")).agg(
@@ -184,7 +184,7 @@ def summed_scores(prefs: DataFrame, cooc: DataFrame) -> DataFrame:
 
 
 def score_rated_items(ratings: DataFrame) -> DataFrame:
-    """Script scores ``A(u,i) = t(u,i) * sum_j B(i,j)`` for every item a user has rows for.
+    """Own-item scores ``A(u,i) = t(u,i) * sum_j B(i,j)`` for every item a user has rows for.
 
     ``sum_j B(i,j) = sum_v n(v,i) * N(v)`` with ``N(v)`` the user's row count, so
     no item pairs are needed and the job is linear in its input.  Zero scores

@@ -228,7 +228,7 @@ def join_ratings_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_rated_items(spark: SparkSession, root: str) -> DataFrame:
-    """Script scores of every item a user has rows for, zeros kept."""
+    """Own-item scores of every item a user has rows for, zeros kept."""
     from corater.operators.scoring import score_rated_items as scored
 
     return scored(feed(spark, root))

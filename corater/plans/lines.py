@@ -131,13 +131,13 @@ def recommend_from_ingested_lines(spark: SparkSession, root: str, out: str | Non
 
 
 def rank_rated_from_lines(spark: SparkSession, root: str, out: str | None = None, k: int = 2) -> DataFrame:
-    """The script version: top-k own items from '::' files, written as tuple text.
+    """Own-item ranking from '::' files: top-k per user, written as tuple text.
 
     The text write refuses an existing folder; each run gets a fresh one unless
     ``out`` is given.
     """
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "delimited")
-    base = out or work_folder(spark, "script_output", fresh=True)
+    base = out or work_folder(spark, "own_item_text", fresh=True)
     ranked = materialize(rank_rated_items(parsed.select("user_id", "item_id", "rating"), k), base + "/ranked")
     lists = text_lists(ranked)
     path = base + "/out"

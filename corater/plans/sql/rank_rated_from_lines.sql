@@ -1,4 +1,4 @@
--- Script ranking over every parsed '::' line of the top-level rating files.
+-- Own-item ranking over every parsed '::' line of the top-level rating files.
 WITH parsed AS ({delimited_lines}),
 n AS (SELECT user_id, item_id, count(*) AS n, sum(rating) AS t FROM parsed GROUP BY 1, 2),
 bag AS (SELECT a.item_id, sum(a.n * b.n) AS row_sum FROM n a JOIN n b USING (user_id) GROUP BY 1),

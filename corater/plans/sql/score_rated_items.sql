@@ -1,4 +1,4 @@
--- Script scores: t(u,i) times the sum of item i's bag co-occurrence row.
+-- Own-item scores: t(u,i) times the sum of item i's raw-row co-occurrence row.
 WITH rows AS (
   SELECT DISTINCT event_id, user_id, item_id, rating FROM rating_events
   WHERE rating IS NOT NULL AND NOT isnan(rating)
