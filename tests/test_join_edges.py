@@ -50,3 +50,21 @@ def test_merge_vectors(spark):
     got = rows_of(sn.merge_vectors(stored, latest))
     assert got == [(1, ((20, 2.0), (40, 5.0)), True), (2, ((30, 1.0),), False), (3, ((50, 2.0),), True),
                    (4, (), False)]
+
+
+def test_profiles_from_unambiguous_snapshots(spark, tiny, tmp_path):
+    from corater.plans import snapshots
+
+    rows = sn.latest_matrix_rows(spark.read.parquet(f"{tiny}/cooc_snapshot.parquet"))
+    rows.write.parquet(str(tmp_path / "cooc_snapshot.parquet"))
+    vectors = spark.read.parquet(f"{tiny}/vector_snapshot.parquet")
+    vectors.write.parquet(str(tmp_path / "vector_snapshot.parquet"))
+    got = {i: (n, r) for i, n, r in rows_of(snapshots.join_profiles_from_snapshots(
+        spark, str(tmp_path), out=str(tmp_path / "profiles")))}
+    raters = {}
+    for user, prefs in rows_of(vectors.select("user_id", "prefs")):
+        for item, rating in prefs:
+            if rating != 0:
+                raters.setdefault(item, []).append((user, rating))
+    expected = {i: (n, tuple(sorted(raters.get(i, [])))) for i, n, _ in rows_of(rows)}
+    assert got == expected
