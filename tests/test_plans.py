@@ -25,3 +25,8 @@ def test_feed_scan_reads_only_needed_columns(spark, tiny):
 def test_recommend_is_lazy_on_a_subset(spark):
     prefs = spark.createDataFrame([(1, 1, 1.0)], "user_id bigint, item_id bigint, rating double")
     assert [tuple(r) for r in recommend(prefs).collect()] == [(1, 1, 1, 1.0)]
+
+
+def test_rating_filter_reaches_the_scan(spark, tiny):
+    plan = _plan(events.usable(spark, tiny))
+    assert "PushedFilters: [IsNotNull(rating)" in plan
