@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.tables import settle
+from corater.llm.tables import join, settle
 
 
 def _with_least(links: DataFrame) -> DataFrame:
     """``a, b`` with ``least``: the smallest neighbour of ``a``, or ``a`` itself."""
     least = settle(links.groupBy("a").agg(F.min("b").alias("m")), "least")
-    return links.join(least, "a").withColumn("least", F.least("a", "m"))
+    return join(links, least, "a").withColumn("least", F.least("a", "m"))
 
 
 def _state(links: DataFrame):

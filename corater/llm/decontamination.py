@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.tables import settle, texts
+from corater.llm.tables import settle, texts, without
 from corater.llm.wordhash import Slice, hash_text, slices, words
 
 WINDOW = 13
@@ -176,5 +176,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, p
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = 5) -> DataFrame:
     """``docs`` without the documents that :func:`contamination` marks."""
-    marked = settle(contamination(docs, benchmark, window, percent).where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(marked, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, contamination(docs, benchmark, window, percent).where("contaminated"), "contaminated")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.tables import new_folder, settle, texts
+from corater.llm.tables import join, new_folder, settle, texts, without
 
 CELL_BITS = 28
 CELLS_PER_ROW = 16
@@ -97,7 +97,7 @@ def exact_duplicates(docs: DataFrame, cell_bits: int = CELL_BITS) -> DataFrame:
     maybe = rows.where("maybe")
     groups = settle(maybe.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
                     .where("group_size > 1"), "groups")
-    grouped = maybe.join(groups, "text_sha256", "left")
+    grouped = join(maybe, groups, "text_sha256", "left")
     single = rows.where("not maybe").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return grouped.unionByName(single).select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
@@ -107,5 +107,4 @@ def exact_duplicates(docs: DataFrame, cell_bits: int = CELL_BITS) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row with a larger ``doc_id`` repeats."""
-    dropped = settle(exact_duplicates(docs).where("not kept").select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, exact_duplicates(docs).where("not kept"), "copies")

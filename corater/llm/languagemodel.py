@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.tables import settle, texts
+from corater.llm.tables import join, settle, texts
 from corater.llm.wordhash import Words, slices, words
 
 WORD_SHARE, PAIR_SHARE = 1e-5, 2e-6
@@ -139,7 +139,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     target document the target model knows nothing and all losses are those of a uniform guess.
     """
     marked = settle(target.select("doc_id").distinct().withColumn("target", F.lit(1)), "targets")
-    known = settle(texts(docs).join(marked, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0))), "marked-texts")
+    known = settle(join(texts(docs), marked, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0))), "marked-texts")
     models = docs.sparkSession.sparkContext.broadcast(fit_models(known.select("text", "target")))
     kind = docs.schema["doc_id"].dataType.simpleString()
 

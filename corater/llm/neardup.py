@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.components import components
-from corater.llm.tables import settle, texts
+from corater.llm.tables import join, settle, texts, without
 from corater.llm.wordhash import SPACED, Slice, grams, mix, slices, words
 
 SHINGLE = 5
@@ -96,8 +96,20 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                                        "regions array<long>, orders array<long>")
 
 
+def least_reachable(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node that the links ``x, y`` lead to."""
+    root, before = np.arange(n), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        least = np.minimum(root[x], root[y])
+        np.minimum.at(root, x, least)
+        np.minimum.at(root, y, least)
+        root = root[root]
+    return root
+
+
 def _neighbours(borders: bool):
-    """Links between like neighbours of sorted rows; with ``borders``, also rows of regions that another task may hold."""
+    """Links that tie together like neighbours of sorted rows; with ``borders``, also rows of regions that another task may hold."""
     names = ["a", "b", "region", "signature"]
 
     def run(batches):
@@ -109,14 +121,18 @@ def _neighbours(borders: bool):
         start = np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]]))
         first = np.repeat(start, np.diff(np.append(start, len(ids))))
         at = np.arange(len(ids))
+        nodes, node = np.unique(ids, return_inverse=True)
+        pairs = [np.empty((2, 0), np.int64)]
         for other in [*(at - i for i in range(1, NEIGHBOURS + 1)), *(first + i for i in range(FIRST))]:
             near = np.flatnonzero((other >= first) & (other < at))
             for k in range(0, len(near), 100_000):
                 x, y = near[k:k + 100_000], other[near[k:k + 100_000]]
                 alike = (marks[x] == marks[y]).mean(axis=1) >= LOOSE
-                x, y = ids[x[alike]], ids[y[alike]]
-                yield pa.RecordBatch.from_arrays([pa.array(x), pa.array(y), pa.nulls(len(x), pa.int64()),
-                                                  pa.nulls(len(x), pa.binary())], names=names)
+                pairs.append(np.stack([node[x[alike]], node[y[alike]]]))
+        root = least_reachable(len(nodes), *np.concatenate(pairs, axis=1))
+        x = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[x]), pa.array(nodes[root[x]]), pa.nulls(len(x), pa.int64()),
+                                          pa.nulls(len(x), pa.binary())], names=names)
         if borders:
             edge = np.flatnonzero(((region == region[0]) | (region == region[-1])) & (at - first < 2 * FIRST))
             yield pa.RecordBatch.from_arrays([pa.array(ids[edge]), pa.nulls(len(edge), pa.int64()), pa.array(region[edge]),
@@ -131,7 +147,7 @@ def candidate_links(signed: DataFrame) -> DataFrame:
     placed = signed.select("doc_id", "signature", F.explode(F.arrays_zip("regions", "orders")).alias("t")).select(
         "doc_id", "signature", F.col("t.regions").alias("region"), F.col("t.orders").alias("order"))
     shared = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
-    crowded = settle(placed.join(settle(shared, "regions"), "region"), "forest")
+    crowded = settle(join(placed, settle(shared, "regions"), "region"), "forest")
     parts = -(-crowded.count() // ORDER_ROWS) or 1
     parts = max(parts, signed.sparkSession.sparkContext.defaultParallelism)
     found = settle(crowded.repartitionByRange(parts, "region", "order", "doc_id")
@@ -207,8 +223,8 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: in
     """Links on full sets among the documents of each cluster (``doc_id, cluster, n_shingles``)."""
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).select(
         "cluster", F.greatest(F.ceil(F.col("n") / BLOCK_DOCS), F.ceil(F.col("s") / BLOCK_SHINGLES)).alias("blocks"), "n")
-    clusters = clusters.join(settle(sizes, "cluster-sizes"), "cluster")
-    members = settle(texts(docs).join(settle(clusters, "clusters"), "doc_id"), "members")
+    clusters = join(clusters, settle(sizes, "cluster-sizes"), "cluster")
+    members = settle(join(texts(docs), settle(clusters, "clusters"), "doc_id"), "members")
     own = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     large = members.where("blocks > 1")
     everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -239,13 +255,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     signed = settle(signatures(docs, shingle), "signatures")
     full = signed.where("n_shingles > 0")
     copies = settle(full.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first")), "copies")
-    firsts = full.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    firsts = join(full, copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     clusters = components(candidate_links(firsts)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    clusters = clusters.join(signed.select("doc_id", "n_shingles"), "doc_id")
+    clusters = join(signed.select("doc_id", "n_shingles"), clusters, "doc_id")
     groups = components(confirmed_links(docs, clusters, shingle, percent)).withColumnRenamed("node", "first")
     named = settle(copies.join(groups, "first", "left").select("key_a", "key_b", F.coalesce("component", "first").alias("group")),
                    "groups")
-    rows = full.select("doc_id", "n_shingles", "key_a", "key_b").join(named, ["key_a", "key_b"]).select(
+    rows = join(full.select("doc_id", "n_shingles", "key_a", "key_b"), named, ["key_a", "key_b"]).select(
         "doc_id", "n_shingles", F.col("group").alias("component_id"))
     empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return rows.unionByName(empty).withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -253,5 +269,4 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    dropped = settle(near_duplicates(docs, shingle, percent).where("not kept").select("doc_id"), "near-dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, near_duplicates(docs, shingle, percent).where("not kept"), "near-copies")

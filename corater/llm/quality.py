@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.tables import settle, texts
+from corater.llm.tables import settle, texts, without
 from corater.llm.wordhash import Slice, slices, words
 
 #: Most labelled documents that the text classifier is fitted on; others are left out by a hash of their id.
@@ -150,5 +150,4 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
 def drop_low_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
                      least: float = 0.5) -> DataFrame:
     """``docs`` without the documents whose quality is below ``least``."""
-    rejected = settle(quality_scores(docs, labels, host, path, least).where("not kept").select("doc_id"), "rejected")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, quality_scores(docs, labels, host, path, least).where("not kept"), "rejected")

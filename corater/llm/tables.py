@@ -28,3 +28,16 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id``, ``text`` (null as empty) and the named columns only, so that other columns cannot clash."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
+
+
+def join(large: DataFrame, other: DataFrame, on, how: str = "inner") -> DataFrame:
+    """A join of two sides that both grow with the corpus: shuffled and merged at any size.
+
+    ``other`` should be a stage table, so that Spark can split the partitions of frequent keys.
+    """
+    return large.join(other.hint("merge"), on, how)
+
+
+def without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` less those whose ``doc_id`` is in ``dropped``."""
+    return join(docs, settle(dropped.select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
