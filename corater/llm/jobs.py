@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.llm import decontamination, exact, language, languagemodel, licenses, neardup, packedfiles, packing, quality
+from corater.llm import decontamination, exact, language, languagemodel, licenses, neardup, packedfiles, packing, quality, repeats
 from corater.sources.tables import read_table
 
 
@@ -66,3 +66,8 @@ def likeness_to_good_text(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.license_scan(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept_bytes")

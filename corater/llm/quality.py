@@ -26,24 +26,43 @@ _SYMBOL[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _SYMBOL[[ord(c) for c in ".,;:'\"-"]] = False
 _CAPITAL = np.zeros(256, dtype=bool)
 _CAPITAL[65:91] = True
-FEATURES = (1 << WORD_BITS) + 2 * LEVELS
+FEATURES = (2 << WORD_BITS) + 3 * LEVELS
+#: Bytes of a word's beginning that count as its stem.
+STEM = 6
+#: How many standard errors a word's share among good documents has to differ from that among others.
+TELLING = 4.5
 
 
 def text_features(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Which words (hashed) each text has, and the levels of its shares of symbols and capitals."""
-    found = words(part)
-    word = found.hashes >> np.uint64(64 - WORD_BITS)
-    keys = [(found.text_of * FEATURES) + word.astype(np.int64)]
+    """Which words and stems (hashed) each text has, and its levels of symbols, capitals and repeated words."""
+    found, rows = words(part, stem=STEM), np.arange(len(part))
+    place = lambda hashes: (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    word = np.unique(found.text_of * FEATURES + place(found.hashes))
+    keys = [word, found.text_of * FEATURES + (1 << WORD_BITS) + place(found.stems)]
     size = np.maximum(1, np.diff(part.offsets))
-    for k, kind in enumerate((_SYMBOL, _CAPITAL)):
+    shares = [1 - np.bincount(word // FEATURES, minlength=len(part)) / np.maximum(1, found.counts)]
+    for kind in (_SYMBOL, _CAPITAL):
         total = np.concatenate([[0], np.cumsum(kind[part.data])])
-        share = (total[part.offsets[1:]] - total[part.offsets[:-1]]) / size
-        level = np.minimum(LEVELS - 1, np.ceil(np.sqrt(share) * LEVELS * 1.5)).astype(np.int64)
-        keys.append(np.arange(len(part)) * FEATURES + (1 << WORD_BITS) + k * LEVELS + level)
+        shares.append((total[part.offsets[1:]] - total[part.offsets[:-1]]) / size)
+    for k, share in enumerate(shares):
+        level = np.minimum(LEVELS - 1, np.sqrt(np.maximum(share, 0)) * LEVELS).astype(np.int64)
+        keys.append(rows * FEATURES + (2 << WORD_BITS) + k * LEVELS + level)
     keys = np.unique(np.concatenate(keys))
     return keys % FEATURES, np.searchsorted(keys, np.arange(len(part) + 1) * FEATURES)
 
 
+def telling_features(features: np.ndarray, bounds: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Features whose share among good texts and others differs by more than chance, and all levels."""
+    own = np.repeat(good, np.diff(bounds))
+    n = np.array([good.sum(), len(good) - good.sum()])[:, None]
+    counts = np.array([np.bincount(features, own, FEATURES), np.bincount(features, 1 - own, FEATURES)])
+    share = counts.sum(axis=0) / len(good)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / n).sum())
+    telling = (np.abs(counts[0] / n[0] - counts[1] / n[1]) > TELLING * error) & (counts.sum(axis=0) >= 4)
+    telling[2 << WORD_BITS:] = True
+    return telling
+
+
 def fit_text_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, rounds: int = 12) -> np.ndarray:
     """Weights of :func:`text_features`, and a bias at the end, for ``labels`` (``doc_id, good``).
 
@@ -70,14 +89,15 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
         return weights
     lists = rows["features"].combine_chunks()
     bounds, features = lists.offsets.to_numpy(), lists.values.to_numpy()
-    common = np.bincount(features, minlength=FEATURES) >= 4
+    telling = telling_features(features, bounds, good)
     step, random = np.full(FEATURES + 1, 1e-3), np.random.default_rng(0)
-    for _ in range(rounds):
-        for at in np.array_split(random.permutation(len(good)), max(1, len(good) // 32)):
+    batches = max(1, len(good) // 32)
+    for _ in range(max(rounds, 800 // batches)):  # small samples need more rounds
+        for at in np.array_split(random.permutation(len(good)), batches):
             sizes = bounds[at + 1] - bounds[at]
             own = np.concatenate([features[bounds[i]:bounds[i + 1]] for i in at])
             row = np.repeat(np.arange(len(at)), sizes)
-            row, own = row[common[own]], own[common[own]]
+            row, own = row[telling[own]], own[telling[own]]
             score = np.bincount(row, weights[own], len(at)) + weights[-1]
             error = good[at] - 1 / (1 + np.exp(-np.clip(score, -30, 30)))
             columns, where = np.unique(np.append(own, FEATURES), return_inverse=True)
@@ -118,7 +138,7 @@ def _strength(groups: DataFrame, total: str, n: str, parent) -> float:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
-                   least: float = 0.5, sample: int = SAMPLE) -> DataFrame:
+                   least: float = 0.6, sample: int = SAMPLE) -> DataFrame:
     """Quality of every document from its text, its site (``host``) and the site's section (``path``).
 
     ``labels`` has ``doc_id, good``.  One row per document: ``doc_id, evidence`` (text alone),
@@ -148,6 +168,6 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
-                     least: float = 0.5) -> DataFrame:
+                     least: float = 0.6) -> DataFrame:
     """``docs`` without the documents whose quality is below ``least``."""
     return without(docs, quality_scores(docs, labels, host, path, least).where("not kept"), "rejected")

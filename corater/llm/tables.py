@@ -26,8 +26,11 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, ``text`` (null as empty) and the named columns only, so that other columns cannot clash."""
-    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
+    """``doc_id``, ``text`` (null as empty) and the named columns only, so that other columns cannot clash.
+
+    Results are by document, so rows without a ``doc_id`` have none and are left out.
+    """
+    return docs.where("doc_id is not null").select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def join(large: DataFrame, other: DataFrame, on, how: str = "inner") -> DataFrame:

@@ -99,6 +99,7 @@ class Words:
 
     hashes: np.ndarray
     bounds: np.ndarray
+    stems: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -109,8 +110,8 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), self.counts)
 
 
-def words(part: Slice, kind: np.ndarray = ALPHANUMERIC) -> Words:
-    """The words of each text of a slice."""
+def words(part: Slice, kind: np.ndarray = ALPHANUMERIC, stem: int = 0) -> Words:
+    """The words of each text of a slice; with ``stem``, also the hashes of their first so many bytes."""
     inside = np.zeros(len(part.data) + 1, dtype=bool)
     inside[:-1] = kind[part.data]
     before = np.zeros(len(part.data) + 1, dtype=bool)
@@ -125,7 +126,8 @@ def words(part: Slice, kind: np.ndarray = ALPHANUMERIC) -> Words:
         starts = np.sort(np.concatenate([starts, border]))
         ends = np.sort(np.concatenate([ends, border]))
     prefix = prefix_sums(_BYTES[_LOWER[part.data]])
-    return Words(range_hashes(prefix, starts, ends), np.searchsorted(starts, part.offsets))
+    stems = range_hashes(prefix, starts, np.minimum(ends, starts + stem)) if stem else None
+    return Words(range_hashes(prefix, starts, ends), np.searchsorted(starts, part.offsets), stems)
 
 
 def grams(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
