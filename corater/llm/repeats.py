@@ -5,8 +5,12 @@ documents.  Comparing all strings would shuffle the corpus many times over, so t
 
 1. Each string is represented by its least ``GRAM``-byte part (by hash).  Equal strings have equal
    parts, and neighbouring strings mostly share theirs, so there are about 70 times fewer of them.
-2. Only strings whose part occurs more than once are hashed and counted.  Counts are grouped by hash,
-   with partial sums first, so a passage that a third of all documents share is as cheap as a rare one.
+2. A run of strings that share their part repeats as a whole if its bytes occur more than once.
+3. Only runs whose part also occurs with other bytes around it are taken apart, one run for all that
+   have equal bytes, and their strings hashed and counted.
+
+All counts are grouped by hash, with partial sums first, so a passage that a third of all documents
+share is as cheap as a rare one.
 
 Of documents that are equal as a whole only one takes part; the strings of all are known to repeat.
 """
@@ -29,13 +33,14 @@ _U = np.uint64
 
 
 def least_parts(part: Slice, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Runs of strings of a slice that share their least part: text, first and last start, and the part's hash."""
+    """Runs of strings of a slice that share their least part: text, first and last start, hashes of part and run."""
     n = len(part.data) - gram + 1
     width = length - gram + 1
     if n < width:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     at = np.arange(n)
-    hashes = range_hashes(prefix_sums(_BYTES[part.data]), at, at + gram)
+    prefix = prefix_sums(_BYTES[part.data])
+    hashes = range_hashes(prefix, at, at + gram)
     # the hash's upper half, then the place from the end: of equal parts the last one counts
     least = hashes >> _U(32) << _U(32) | _U(0xFFFFFFFF) - at.astype(np.uint64)
     size = 1
@@ -47,24 +52,26 @@ def least_parts(part: Slice, length: int = LENGTH, gram: int = GRAM) -> tuple[np
     text = np.searchsorted(part.offsets, np.arange(len(least)), side="right") - 1
     inside = np.flatnonzero(np.arange(len(least)) + length <= part.offsets[text + 1])
     if not len(inside):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     place, text = (_U(0xFFFFFFFF) - (least[inside] & _U(0xFFFFFFFF))).astype(np.int64), text[inside]
     first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])]))
     last = np.append(first[1:], len(inside)) - 1
     start = part.offsets[text[first]]
-    return text[first], inside[first] - start, inside[last] - start, hashes[place[first]]
+    runs = range_hashes(prefix, inside[first], inside[last] + length)
+    return text[first], inside[first] - start, inside[last] - start, hashes[place[first]], runs
 
 
 def _parts(docs: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches):
         for b in batches:
             for part in slices(b.column("text")):
-                text, first, last, hashes = least_parts(part, length, gram)
+                text, first, last, *hashes = least_parts(part, length, gram)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("doc_id").take(pa.array(text + part.first)), pa.array(first.astype(np.int32)),
-                     pa.array(last.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["doc_id", "first", "last", "gram"])
+                     pa.array(last.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
+                    names=["doc_id", "first", "last", "gram", "run"])
 
-    return docs.mapInArrow(run, "doc_id long, first int, last int, gram long")
+    return docs.mapInArrow(run, "doc_id long, first int, last int, gram long, run long")
 
 
 def _strings(docs: DataFrame, length: int) -> DataFrame:
@@ -107,15 +114,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     # copies but for one stay out of the search
     search = settle(join(own.where(F.octet_length("text") >= length), copies, "doc_id", "left").where("one is null or one"), "searched")
     parts = settle(_parts(search.select("doc_id", "text"), length, gram), "parts")
-    common = settle(parts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "common-parts")
-    ranges = settle(join(parts, common, "gram").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
+    kinds = settle(parts.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")),
+                   "runs")
+    mixed = settle(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram"), "mixed-parts")
+    apart = join(kinds, mixed, "gram").select("one.*")
+    ranges = settle(apart.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
     strings = settle(_strings(join(search, ranges, "doc_id"), length), "strings")
     repeated = settle(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-strings")
-    starts = join(strings, repeated, "hash").select("doc_id", "start")
-    marks = (starts.withColumn("whole", F.lit(False)).unionByName(copies.select("doc_id", F.lit(None).cast("int").alias("start"),
-                                                                               F.lit(True).alias("whole")))
-             .groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.max("whole").alias("whole")))
-    return join(own, settle(marks, "repeated-starts"), "doc_id", "left").mapInArrow(
+    single = join(strings, repeated, "hash").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+    whole = join(parts, settle(kinds.where("n > 1").select("gram", "run"), "repeated-runs"), ["gram", "run"])
+    marks = (single.unionByName(whole.select("doc_id", "first", "last")).withColumn("whole", F.lit(False))
+             .unionByName(copies.select("doc_id", F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"),
+                                        F.lit(True).alias("whole")))
+             .groupBy("doc_id").agg(F.collect_list(F.when(~F.col("whole"), F.struct("first", "last"))).alias("ranges"),
+                                    F.max("whole").alias("whole")))
+    return join(own, settle(marks, "repeated-ranges"), "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
 
 
@@ -125,15 +138,15 @@ def _cut(length: int):
             for at in range(0, len(b), 500):
                 part = b.slice(at, 500)
                 rows = []
-                for text, starts, whole in zip(part.column("text"), part.column("starts"), part.column("whole").to_pylist()):
+                for text, ranges, whole in zip(part.column("text"), part.column("ranges"), part.column("whole").to_pylist()):
                     data = np.frombuffer(text.as_buffer(), np.uint8) if len(text.as_py()) else np.empty(0, np.uint8)
                     edge = np.zeros(len(data) + 1, np.int64)
                     if whole:
                         edge[0] = 1
-                    elif starts.values is not None:
-                        own = starts.values.to_numpy()
-                        np.add.at(edge, own, 1)
-                        np.add.at(edge, own + length, -1)
+                    elif ranges.values is not None:
+                        first, last = (ranges.values.field(k).to_numpy() for k in ("first", "last"))
+                        np.add.at(edge, first, 1)
+                        np.add.at(edge, last + length, -1)
                     gone = np.cumsum(edge[:-1]) > 0
                     kept = data[~gone].tobytes()
                     spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
