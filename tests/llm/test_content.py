@@ -11,7 +11,7 @@ from corater.llm.language import learn_languages, predict_languages
 from corater.llm.languagemodel import cross_entropy_difference
 from corater.llm.licenses import PHRASES, license_scan
 from corater.llm.quality import quality_scores
-from tests.llm.conftest import LOWER, frame
+from corpus_rows import LOWER, docs, frame, nothing, rows
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 

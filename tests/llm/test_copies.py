@@ -9,7 +9,7 @@ import pytest
 
 from corater.llm import components, exact, neardup, repeats
 from corater.llm.neardup import least_reachable, linked
-from tests.llm.conftest import LOWER, frame
+from corpus_rows import LOWER, docs, frame, nothing, rows
 
 
 def test_exact_duplicates(docs, rows):

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from corpus_rows import docs, nothing, rows
 from tokenizers import Tokenizer
 
 from corater.llm.packedfiles import best_fit_decreasing, packed_rows, write_packed_rows
