@@ -19,6 +19,7 @@ from corater.operators import block_product
 from corater.operators.cooccurrence import row_counts
 from corater.operators.ranking import top_k
 from corater.operators.skew import CELL_OUTPUT_BUDGET, attach_small, block_join, output_partitions
+from corater.sources.files import cut_lineage
 
 
 def _item_split_plan(left: DataFrame, cooc: DataFrame, budget: int, rater: str = "user_id"):
@@ -143,6 +144,9 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
         .cogroup(copies.groupBy("p", "jc"))
         .applyInPandas(block_product.kernel(k, exclude_rated), block_product.OUT_SCHEMA)
     )
+    if max_user <= user_bound:
+        return out.select("user_id", "item_id", "score")
+    out = cut_lineage(out)  # read twice: users of one partition, and sums of those that are spread
     whole = out.where(~F.col("partial")).select("user_id", "item_id", "score")
     merged = (
         out.where(F.col("partial")).groupBy("user_id", "item_id").agg(F.sum("score").alias("score"))

@@ -34,7 +34,6 @@ MAX_BROADCAST_ROWS = 2_000_000
 CELL_OUTPUT_BUDGET = 4_000_000
 # Output rows aimed at per join partition.
 PARTITION_OUTPUT_TARGET = 8_000_000
-MAX_PARTITIONS = 100_000
 
 
 def attach_small(df: DataFrame, small: DataFrame, key, how: str = "left",
@@ -49,8 +48,7 @@ def attach_small(df: DataFrame, small: DataFrame, key, how: str = "left",
 def output_partitions(spark, estimated_rows: int, target: int = PARTITION_OUTPUT_TARGET) -> int:
     """Partitions for a join whose output is about ``estimated_rows`` rows (at least one per core)."""
     floor = spark.sparkContext.defaultParallelism
-    wanted = math.ceil(max(estimated_rows, 1) / target)
-    return max(floor, min(wanted, MAX_PARTITIONS))
+    return max(floor, math.ceil(max(estimated_rows, 1) / target))
 
 
 def block_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str,

@@ -20,7 +20,9 @@ from corater.operators import cooccurrence as co
 from corater.operators import factorization as fz
 from corater.operators import preferences as pf
 from corater.operators.ranking import recommendation_lists, top_k
-from corater.operators.scoring import exclude_rated_items, join_cooccurrence, partial_products, score_items, with_titles
+from corater.operators.scoring import (
+    exclude_rated_items, join_cooccurrence, partial_products, score_items, top_scores, with_titles,
+)
 from corater.plans.recommend import prepared_matrix, rank_rated_items, recommend
 from corater.session import work_folder
 from corater.sources.files import cut_lineage, materialize, write_lines
@@ -70,7 +72,7 @@ def user_histories(spark: SparkSession, root: str) -> DataFrame:
 def materialize_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Latest ratings with their event time, saved as a stage table and read back."""
     latest = pf.latest_ratings(usable(spark, root), keep_order=True)
-    return materialize(latest, work_folder(spark, "latest_ratings"))
+    return materialize(latest, work_folder(spark, "latest_ratings", root))
 
 
 # --- co-occurrence -----------------------------------------------------------
@@ -213,7 +215,7 @@ def bracket_text_lines(spark: SparkSession, root: str, out: str | None = None) -
     """Top-2 per user as ``user<TAB>[item:score,item:score]``, written as text."""
     lists = text_lists(recommend(current_prefs(spark, root), 2))
     lines = lists.select("user_id", bracket_line(F.col("user_id"), F.col("items")).alias("line"))
-    base = out or work_folder(spark, "bracket_text")
+    base = out or work_folder(spark, "bracket_text", root)
     lines = materialize(lines, base + "/lines")
     write_lines(lines, base + "/text", replace=True)
     return lines
@@ -248,7 +250,7 @@ def tuple_text_lines(spark: SparkSession, root: str, out: str | None = None) ->
     ranked = rank_rated_items(feed(spark, root), 2)
     lists = text_lists(ranked)
     lines = lists.select("user_id", tuple_line(F.col("user_id"), F.col("items")).alias("line"))
-    base = out or work_folder(spark, "tuple_text", fresh=True)
+    base = out or work_folder(spark, "tuple_text", root, fresh=True)
     lines = materialize(lines, base + "/lines")
     write_lines(lines, base + "/text", replace=False)
     return lines
@@ -259,7 +261,7 @@ def tuple_text_lines(spark: SparkSession, root: str, out: str | None = None) ->
 def dedupe_rating_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per event id, nothing else dropped; written as a table and read back."""
     deduped = pf.dedupe_events(events(spark, root, RATING_EVENT_COLUMNS))
-    return materialize(deduped, out or work_folder(spark, "deduped_events"))
+    return materialize(deduped, out or work_folder(spark, "deduped_events", root))
 
 
 def validate_rating_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -278,7 +280,7 @@ def validate_rating_events(spark: SparkSession, root: str, out: str | None = Non
         .when(F.col("_known").isNull(), "unknown_item")
     )
     checked = deduped.join(known, "item_id", "left").withColumn("reason", reason)
-    base = out or work_folder(spark, "validated_events")
+    base = out or work_folder(spark, "validated_events", root)
     quarantine = materialize(
         checked.where(F.col("reason").isNotNull()).select("event_id", "user_id", "item_id", "rating", "reason"),
         base + "/quarantine",
@@ -321,7 +323,9 @@ def late_events_report(spark: SparkSession, root: str) -> DataFrame:
     rows = pf.dedupe_events(events(spark, root, ["event_id", "event_time", "ingest_time"]))
     delay = F.unix_micros("ingest_time") - F.unix_micros("event_time")
     day_micros = 24 * 3600 * 1_000_000
-    return rows.groupBy(F.to_date(F.col("event_time")).alias("event_date")).agg(
+    # from the instant itself, so that the session's time zone doesn't matter
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("event_time") / day_micros).cast("int"))
+    return rows.groupBy(day.alias("event_date")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(delay > day_micros).alias("late"),
         F.floor(F.max(delay) / 1_000_000).cast("bigint").alias("max_delay_seconds"),
@@ -355,22 +359,17 @@ def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.quantiles(current_prefs(spark, root), "item_id", "rating", [0.5, 0.9], ["median", "p90"])
 
 
-def als_recommend(spark: SparkSession, root: str, k: int = 2, neighbours: int = 10) -> DataFrame:
+def als_recommend(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
     """Top-k unrated items per user by a latent-factor model of the current ratings.
 
-    Candidates are the ``neighbours`` most co-occurring items of each item the
-    user prefers (so no user x item product is formed); the model's predicted
-    rating ranks them.
+    Candidates are all items that co-occur with an item the user prefers and that the user has not
+    rated; the model's predicted rating ranks them.
     """
     prefs = cut_lineage(current_prefs(spark, root))
     data = fz.IndexedRatings(prefs)
     model = fz.train(data.ratings)
-    near = top_k(co.cooccurrence(prefs).where(F.col("item_id") != F.col("other_item_id")),
-                 neighbours, group="item_id", item="other_item_id", score="count")
-    pairs = prefs.join(near.select("item_id", "other_item_id"), "item_id").select(
-        "user_id", F.col("other_item_id").alias("item_id")
-    ).distinct()
-    candidates = exclude_rated_items(pairs, prefs)
+    reachable = prefs.withColumn("rating", F.lit(1.0))  # so that no score cancels out
+    candidates = exclude_rated_items(score_items(reachable, cut_lineage(co.cooccurrence(prefs))), prefs)
     scored = fz.predict(model, data.attach(candidates)).select(
         "user_id", "item_id", F.col("prediction").cast("double").alias("score")
     )
@@ -395,3 +394,30 @@ def als_rating_prediction(spark: SparkSession, root: str, test_percent: int = 10
     schema = ("train_rows bigint, test_rows bigint, predicted bigint, rmse double, mae double, "
               "baseline_rmse double")
     return spark.createDataFrame([row], schema)
+
+
+def explain_recommendations(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Because you rated: the user's own ratings behind each recommended item, strongest first."""
+    prefs, cooc = prepared_matrix(current_prefs(spark, root))
+    ranked = cut_lineage(top_scores(prefs, cooc, k)).select("user_id", "rank", "item_id")
+    own = prefs.select("user_id", F.col("item_id").alias("source_item_id"), "rating")
+    cells = cooc.select(F.col("item_id").alias("source_item_id"), F.col("other_item_id").alias("item_id"), "count")
+    # k rows per user meet the user's preferences: no more than k times the preferences
+    reasons = ranked.join(own, "user_id").join(cells, ["source_item_id", "item_id"]).withColumn(
+        "contribution", F.col("rating") * F.col("count"))
+    order = Window.partitionBy("user_id", "rank").orderBy(F.desc("contribution"), "source_item_id")
+    return reasons.select("user_id", "rank", "item_id", F.row_number().over(order).alias("reason"), "source_item_id",
+                          "contribution")
+
+
+def recommend_for_new_items(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """Each user's best items among those first rated after the stored matrix was built.
+
+    Only the matrix columns of new items are counted, from the users who rated one.
+    """
+    prefs = cut_lineage(current_prefs(spark, root))
+    known = read_table(spark, root, "cooc_snapshot", ["item_id"]).distinct()
+    new = cut_lineage(prefs.join(known, "item_id", "left_anti").select("user_id", F.col("item_id").alias("other_item_id")))
+    touched = prefs.select("user_id", "item_id")
+    cells = touched.join(new, "user_id").groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
+    return top_scores(prefs, cut_lineage(cells), k)

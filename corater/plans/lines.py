@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from corater.functions.formatting import bracket_line, text_lists, tuple_line
 from corater.operators import cooccurrence as co
 from corater.operators import preferences as pf
-from corater.operators.ranking import top_k
 from corater.plans.recommend import prepared_matrix, rank_rated_items
 from corater.operators.scoring import top_scores
 from corater.session import work_folder
 from corater.sources import lines as ln
-from corater.sources.files import materialize, write_lines
+from corater.sources.files import cut_lineage, materialize, write_lines
 from corater.sources.tables import read_table
 
 
@@ -71,7 +70,7 @@ def rating_line_file_report(spark: SparkSession, root: str) -> DataFrame:
 def ingest_rating_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """All visible files to a typed ratings table; unreadable lines go to quarantine."""
     good, bad = ln.ingest(ln.visible(rating_lines(spark, root)))
-    base = out or work_folder(spark, "ingested_lines")
+    base = out or work_folder(spark, "ingested_lines", root)
     bad.write.mode("overwrite").parquet(base + "/quarantine")
     return materialize(good, base + "/ratings")
 
@@ -80,7 +79,7 @@ def build_user_vectors_from_lines(spark: SparkSession, root: str, out: str | Non
     """Stage one of the batch job: user vectors from ``ratings/*.dat``, saved for later stages."""
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "digits")
     vectors = pf.user_vectors(pf.greatest_ratings(parsed))
-    return materialize(vectors, out or work_folder(spark, "user_vectors"))
+    return materialize(vectors, out or work_folder(spark, "user_vectors", root))
 
 
 def recommend_from_lines(spark: SparkSession, root: str, out: str | None = None, k: int = 2) -> DataFrame:
@@ -89,7 +88,7 @@ def recommend_from_lines(spark: SparkSession, root: str, out: str | None = None,
     Stage tables (user vectors, co-occurrence rows) are written to the work
     folder; an unreadable line fails the job before any output is written.
     """
-    base = out or work_folder(spark, "batch_job")
+    base = out or work_folder(spark, "batch_job", root)
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "digits")
     vectors = materialize(pf.user_vectors(pf.greatest_ratings(parsed)), base + "/user_vectors")
     prefs, cooc = prepared_matrix(pf.split_user_vectors(vectors))
@@ -112,7 +111,7 @@ def recommend_from_delimited_lines(spark: SparkSession, root: str, out: str | No
                                    k: int = 2) -> DataFrame:
     """Flagship over '::' files where the newest ``seq`` of a repeated rating wins."""
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "delimited")
-    base = out or work_folder(spark, "delimited_recommendations")
+    base = out or work_folder(spark, "delimited_recommendations", root)
     prefs, cooc = prepared_matrix(_seq_prefs(parsed))
     ranked = materialize(top_scores(prefs, cooc, k), base + "/ranked")
     _write_bracket(ranked, base + "/text")
@@ -122,7 +121,7 @@ def recommend_from_delimited_lines(spark: SparkSession, root: str, out: str | No
 def recommend_from_ingested_lines(spark: SparkSession, root: str, out: str | None = None,
                                   k: int = 2) -> DataFrame:
     """Flagship over every readable line of every visible file; the rest is set aside."""
-    base = out or work_folder(spark, "ingested_recommendations")
+    base = out or work_folder(spark, "ingested_recommendations", root)
     good, bad = ln.ingest(ln.visible(rating_lines(spark, root)))
     bad.write.mode("overwrite").parquet(base + "/set_aside")
     prefs, cooc = prepared_matrix(_seq_prefs(good))
@@ -137,9 +136,21 @@ def rank_rated_from_lines(spark: SparkSession, root: str, out: str | None = None
     ``out`` is given.
     """
     parsed = ln.parse_strict(ln.top_level_rating_files(rating_lines(spark, root)), "delimited")
-    base = out or work_folder(spark, "own_item_text", fresh=True)
+    base = out or work_folder(spark, "own_item_text", root, fresh=True)
     ranked = materialize(rank_rated_items(parsed.select("user_id", "item_id", "rating"), k), base + "/ranked")
     lists = text_lists(ranked)
     path = base + "/out"
     write_lines(lists.select(tuple_line(F.col("user_id"), F.col("items")).alias("line")), path, replace=False)
     return ranked
+
+
+def recommend_from_text_files(spark: SparkSession, folder: str, out: str, k: int = 2) -> DataFrame:
+    """The batch job over real files: ``folder/ratings/*.dat`` in, recommendation lines at ``out``.
+
+    Lines are read by digit runs; an unreadable one fails the job before anything is written.  An
+    existing output is replaced.  Returns the written lines as ``line``.
+    """
+    lines = ln.top_level_rating_files(ln.read_lines(spark, folder, recursive=True))
+    prefs, cooc = prepared_matrix(pf.drop_zeros(pf.greatest_ratings(ln.parse_strict(lines, "digits"))))
+    _write_bracket(cut_lineage(top_scores(prefs, cooc, k)), out)
+    return spark.read.text(out).withColumnRenamed("value", "line")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -36,13 +37,16 @@ def build_session(master: str | None = None, app_name: str = "corater",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, the same in every session.
 
     On a cluster it must be set to shared storage.  Only a local session with no
     setting gets a fresh folder of its own.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        # Spark adds a folder of its own for each session
+        root = re.sub(r"/[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}/?$", "", sc.getCheckpointDir())
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
@@ -52,15 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def work_folder(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """A folder for a job's stage tables under the checkpoint root.
+def work_folder(spark: SparkSession, job: str, source: str = "", fresh: bool = False) -> str:
+    """A folder for a job's stage tables under the checkpoint root; Spark creates it when it writes.
 
-    The same job reuses its folder, so a rerun replaces its old copies; with
-    ``fresh`` a new, never-used folder is returned.
+    The same job over the same ``source`` has the same folder in every session; with ``fresh`` a
+    new, never-used folder is returned.
     """
     path = f"{checkpoint_root(spark).rstrip('/')}/corater/{job}"
-    if fresh:
-        path = f"{path}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    if source:
+        path = f"{path}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{path}/{uuid.uuid4().hex}" if fresh else path

@@ -1,6 +1,6 @@
 """Stage tables and text outputs.
 
-Stage tables are Parquet (zstd) written with ``overwrite`` and read back, so a
+Stage tables are Parquet (zstd), written version by version and read back, so a
 later stage starts from stored rows instead of the whole lineage - a restart
 point that survives lost executors.  Text outputs are one line per row,
 uncompressed.
@@ -8,17 +8,30 @@ uncompressed.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Save ``df`` at ``path`` (replacing an old copy) and continue from the saved rows."""
-    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
+    """Save ``df`` as the new version of the stage table at ``path`` and continue from the saved rows.
 
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    Each version has a folder of its own, so earlier ones stay readable, and a job that fails leaves
+    the last complete one in place.
+    """
+    version = f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+    df.write.option("compression", "zstd").parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_stage(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the stage table at ``path``; None where there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    done = [v for v in (str(f.getPath()) for f in found)
+            if "/version-" in v and files.exists(spark._jvm.org.apache.hadoop.fs.Path(v + "/_SUCCESS"))]
+    return spark.read.parquet(max(done)) if done else None
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", replace: bool = True) -> None:
