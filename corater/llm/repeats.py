@@ -10,9 +10,7 @@ documents.  Comparing all strings would shuffle the corpus many times over, so t
    have equal bytes, and their strings hashed and counted.
 
 All counts are grouped by hash, with partial sums first, so a passage that a third of all documents
-share is as cheap as a rare one.
-
-Of documents that are equal as a whole only one takes part; the strings of all are known to repeat.
+share is as cheap as a rare one, and of equal documents only one is taken apart.
 """
 
 from __future__ import annotations
@@ -107,27 +105,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     ``kept_sha256``: its digest.
     """
     own = texts(docs)
-    keyed = settle(own.select("doc_id", F.sha2("text", 256).alias("sha"), F.octet_length("text").alias("n")).where(F.col("n") >= length),
-                   "text-digests")
-    copied = settle(keyed.groupBy("sha").agg(F.min("doc_id").alias("one"), F.count("*").alias("copies")).where("copies > 1"), "copied")
-    copies = settle(join(keyed.select("doc_id", "sha"), copied, "sha").select("doc_id", (F.col("doc_id") == F.col("one")).alias("one")), "copies")
-    # copies but for one stay out of the search
-    search = settle(join(own.where(F.octet_length("text") >= length), copies, "doc_id", "left").where("one is null or one"), "searched")
-    parts = settle(_parts(search.select("doc_id", "text"), length, gram), "parts")
+    parts = settle(_parts(own, length, gram), "parts")
     kinds = settle(parts.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")),
                    "runs")
     mixed = settle(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram"), "mixed-parts")
     apart = join(kinds, mixed, "gram").select("one.*")
     ranges = settle(apart.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
-    strings = settle(_strings(join(search, ranges, "doc_id"), length), "strings")
+    strings = settle(_strings(join(own, ranges, "doc_id"), length), "strings")
     repeated = settle(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-strings")
     single = join(strings, repeated, "hash").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
     whole = join(parts, settle(kinds.where("n > 1").select("gram", "run"), "repeated-runs"), ["gram", "run"])
-    marks = (single.unionByName(whole.select("doc_id", "first", "last")).withColumn("whole", F.lit(False))
-             .unionByName(copies.select("doc_id", F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"),
-                                        F.lit(True).alias("whole")))
-             .groupBy("doc_id").agg(F.collect_list(F.when(~F.col("whole"), F.struct("first", "last"))).alias("ranges"),
-                                    F.max("whole").alias("whole")))
+    marks = (single.unionByName(whole.select("doc_id", "first", "last")).groupBy("doc_id")
+             .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     return join(own, settle(marks, "repeated-ranges"), "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
 
@@ -138,12 +127,10 @@ def _cut(length: int):
             for at in range(0, len(b), 500):
                 part = b.slice(at, 500)
                 rows = []
-                for text, ranges, whole in zip(part.column("text"), part.column("ranges"), part.column("whole").to_pylist()):
+                for text, ranges in zip(part.column("text"), part.column("ranges")):
                     data = np.frombuffer(text.as_buffer(), np.uint8) if len(text.as_py()) else np.empty(0, np.uint8)
                     edge = np.zeros(len(data) + 1, np.int64)
-                    if whole:
-                        edge[0] = 1
-                    elif ranges.values is not None:
+                    if ranges.values is not None:
                         first, last = (ranges.values.field(k).to_numpy() for k in ("first", "last"))
                         np.add.at(edge, first, 1)
                         np.add.at(edge, last + length, -1)
