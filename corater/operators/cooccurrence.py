@@ -31,18 +31,19 @@ def _user_split_plan(rows: DataFrame, budget: int):
 
 
 def weighted_pairs(rows: DataFrame, weight: str | None = None,
-                   budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
+                   budget: int = CELL_OUTPUT_BUDGET, first: str = "true") -> DataFrame:
     """Every ordered pair of one user's items: ``user_id, item_id, other_item_id[, w, other_w]``.
 
     ``rows`` holds ``user_id, item_id`` (unique per user) and optionally a weight
     column carried to both sides of the pair.  A user with ``n`` items gives
-    ``n * n`` rows, self-pairs included.
+    ``n * n`` rows, self-pairs included.  ``first`` is a condition on the rows that
+    may be the first of a pair.
     """
     spark = rows.sparkSession
     cols = ["user_id", "item_id"] + ([weight] if weight else [])
     rows = rows.select(*cols)
     splits, total_pairs = _user_split_plan(rows, budget)
-    left = rows
+    left = rows.where(first)
     right = rows.withColumnRenamed("item_id", "other_item_id")
     if weight:
         right = right.withColumnRenamed(weight, "other_" + weight)
@@ -56,9 +57,16 @@ def item_pairs(prefs: DataFrame) -> DataFrame:
 
 
 def cooccurrence(prefs: DataFrame) -> DataFrame:
-    """``item_id, other_item_id, count``: users preferring both items, diagonal included."""
-    pairs = item_pairs(prefs)
-    return pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
+    """``item_id, other_item_id, count``: users preferring both items, diagonal included.
+
+    The matrix is symmetric: each pair is counted in one order, and the counts are mirrored.
+    """
+    pairs = item_pairs(prefs).where("item_id <= other_item_id")
+    half = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
+    cell = F.struct("item_id", "other_item_id")
+    mirrored = F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"))
+    cells = F.when(F.col("item_id") == F.col("other_item_id"), F.array(cell)).otherwise(F.array(cell, mirrored))
+    return half.select(F.explode(cells).alias("cell"), "count").select("cell.item_id", "cell.other_item_id", "count")
 
 
 def row_counts(ratings: DataFrame) -> DataFrame:
@@ -88,11 +96,3 @@ def explode_rows(rows: DataFrame) -> DataFrame:
     """Cells ``item_id, other_item_id, count`` of matrix rows stored as arrays."""
     cells = rows.select("item_id", F.explode("neighbors").alias("c"))
     return cells.select("item_id", "c.other_item_id", "c.count")
-
-
-def item_row_stats(cooc: DataFrame) -> DataFrame:
-    """``item_id, row_cells, raters``: length of each matrix row and its diagonal."""
-    return cooc.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("row_cells"),
-        F.sum(F.when(F.col("item_id") == F.col("other_item_id"), F.col("count"))).alias("raters"),
-    )

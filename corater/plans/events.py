@@ -47,6 +47,11 @@ def current_prefs(spark: SparkSession, root: str) -> DataFrame:
     return pf.nonzero_prefs(usable(spark, root))
 
 
+def stored_prefs(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`current_prefs`, computed once for jobs that read them several times."""
+    return cut_lineage(current_prefs(spark, root))
+
+
 # --- preferences -----------------------------------------------------------
 
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +84,12 @@ def materialize_latest_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def item_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Every ordered pair of one user's preferred items, self-pairs included."""
-    return co.item_pairs(current_prefs(spark, root))
+    return co.item_pairs(stored_prefs(spark, root))
 
 
 def cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Users preferring both items, per ordered item pair."""
-    return co.cooccurrence(current_prefs(spark, root))
+    return co.cooccurrence(stored_prefs(spark, root))
 
 
 def bag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +99,7 @@ def bag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def cooccurrence_rows(spark: SparkSession, root: str) -> DataFrame:
     """One sorted sparse matrix row per preferred item."""
-    return co.cooccurrence_rows(co.cooccurrence(current_prefs(spark, root)))
+    return co.cooccurrence_rows(co.cooccurrence(stored_prefs(spark, root)))
 
 
 def item_rater_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +111,7 @@ def item_rater_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def similar_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each item's ``k`` most co-occurring other items."""
-    cooc = co.cooccurrence(current_prefs(spark, root))
+    cooc = co.cooccurrence(stored_prefs(spark, root))
     others = cooc.where(F.col("item_id") != F.col("other_item_id"))
     return top_k(others, k, group="item_id", item="other_item_id", score="count")
 
@@ -150,7 +155,7 @@ def cooccurrence_check(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_fanout_by_user(spark: SparkSession, root: str) -> DataFrame:
     """Per user: preferences, item pairs and partial products the flagship will make."""
-    prefs = current_prefs(spark, root)
+    prefs = stored_prefs(spark, root)
     row_len = co.cooccurrence(prefs).groupBy("item_id").agg(F.count(F.lit(1)).alias("row_cells"))
     joined = prefs.join(row_len, "item_id")
     out = joined.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("row_cells").alias("products"))

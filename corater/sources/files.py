@@ -13,13 +13,18 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 
+def version_path(path: str, number: int) -> str:
+    """Folder of one version of the stage table at ``path``; a greater number is a newer version."""
+    return f"{path.rstrip('/')}/version-{number:020d}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Save ``df`` as the new version of the stage table at ``path`` and continue from the saved rows.
 
     Each version has a folder of its own, so earlier ones stay readable, and a job that fails leaves
     the last complete one in place.
     """
-    version = f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+    version = version_path(path, time.time_ns())
     df.write.option("compression", "zstd").parquet(version)
     return df.sparkSession.read.parquet(version)
 
