@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from corater.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A never-used path under ``spark.checkpoint.dir`` (Spark creates it when it writes)."""
@@ -19,10 +21,18 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet stage table and continue from the stored rows."""
-    path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` as a Parquet stage table and continue from the stored rows.
+
+    Once the table is written, nothing needs the shuffles that led to it, so Spark removes their files.
+    """
+    spark = df.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
