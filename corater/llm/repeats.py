@@ -7,7 +7,8 @@ documents.  Comparing all strings would shuffle the corpus many times over, so t
    parts, and neighbouring strings mostly share theirs, so there are about 70 times fewer of them.
 2. A run of strings that share their part repeats as a whole if its bytes occur more than once.
 3. Only runs whose part also occurs with other bytes around it are taken apart, one run for all that
-   have equal bytes, and their strings hashed and counted.
+   have equal bytes.  Their strings are first compared in bands of neighbours, by the bytes that all
+   strings of a band have in common; those of bands that occur more than once are hashed and counted.
 
 All counts are grouped by hash, with partial sums first, so a passage that a third of all documents
 share is as cheap as a rare one, and of equal documents only one is taken apart.
@@ -26,16 +27,18 @@ from corater.llm.tables import join, settle, texts
 from corater.llm.wordhash import Slice, prefix_sums, range_hashes, slices
 
 LENGTH, GRAM = 200, 64
+#: Bands into which the strings around one part fall.
+BANDS = 4
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _U = np.uint64
 
 
 def least_parts(part: Slice, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Runs of strings of a slice that share their least part: text, first and last start, hashes of part and run."""
+    """Runs of strings of a slice that share their least part: text, first and last start, the part's place, hashes of part and run."""
     n = len(part.data) - gram + 1
     width = length - gram + 1
     if n < width:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2
     at = np.arange(n)
     prefix = prefix_sums(_BYTES[part.data])
     hashes = range_hashes(prefix, at, at + gram)
@@ -50,50 +53,84 @@ def least_parts(part: Slice, length: int = LENGTH, gram: int = GRAM) -> tuple[np
     text = np.searchsorted(part.offsets, np.arange(len(least)), side="right") - 1
     inside = np.flatnonzero(np.arange(len(least)) + length <= part.offsets[text + 1])
     if not len(inside):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2
     place, text = (_U(0xFFFFFFFF) - (least[inside] & _U(0xFFFFFFFF))).astype(np.int64), text[inside]
     first = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])]))
     last = np.append(first[1:], len(inside)) - 1
     start = part.offsets[text[first]]
     runs = range_hashes(prefix, inside[first], inside[last] + length)
-    return text[first], inside[first] - start, inside[last] - start, hashes[place[first]], runs
+    return text[first], inside[first] - start, inside[last] - start, place[first] - start, hashes[place[first]], runs
 
 
 def _parts(docs: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches):
         for b in batches:
             for part in slices(b.column("text")):
-                text, first, last, *hashes = least_parts(part, length, gram)
+                text, *places, grams, runs = least_parts(part, length, gram)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id").take(pa.array(text + part.first)), pa.array(first.astype(np.int32)),
-                     pa.array(last.astype(np.int32)), *(pa.array(h.view(np.int64)) for h in hashes)],
-                    names=["doc_id", "first", "last", "gram", "run"])
+                    [b.column("doc_id").take(pa.array(text + part.first)), *(pa.array(p.astype(np.int32)) for p in places),
+                     *(pa.array(h.view(np.int64)) for h in (grams, runs))],
+                    names=["doc_id", "first", "last", "place", "gram", "run"])
 
-    return docs.mapInArrow(run, "doc_id long, first int, last int, gram long, run long")
+    return docs.mapInArrow(run, "doc_id long, first int, last int, place int, gram long, run long")
 
 
-def _strings(docs: DataFrame, length: int) -> DataFrame:
-    """``hash, doc_id, start`` of the strings that ``ranges`` (first and last starts) names."""
+def _within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``starts[i], starts[i] + 1, ..`` for ``sizes[i]`` numbers, one row after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(int(sizes.sum())) - np.repeat(before - starts, sizes)
+
+
+def _bands(docs: DataFrame, length: int, gram: int) -> DataFrame:
+    """The strings of ``runs`` (first and last start, place of the part) in bands of neighbours.
+
+    ``common``: hash of the bytes that all strings of such a band have; ``doc_id``, ``first``: the first
+    string; ``body``: the bytes of all of them.  Equal strings are in bands with equal ``common``.
+    """
+    spare = length - gram
+    step = -(-(spare + 1) // BANDS)
 
     def run(batches):
         for b in batches:
-            ranges = b.column("ranges")
             for part in slices(b.column("text")):
                 prefix = prefix_sums(_BYTES[part.data])
-                for i in range(len(part)):
-                    own = ranges[part.first + i].values
-                    first, last = (own.field(k).to_numpy() for k in ("first", "last"))
-                    edge = np.zeros(int(last.max()) + 2, np.int32)
-                    np.add.at(edge, first, 1)
-                    np.add.at(edge, last + 1, -1)
-                    start = np.flatnonzero(np.cumsum(edge) > 0)
-                    at = start + part.offsets[i]
+                runs = b.column("runs").slice(part.first, len(part))
+                text = np.repeat(np.arange(len(part)), runs.value_lengths().to_numpy())
+                first, last, place = (runs.flatten().field(k).to_numpy() + part.offsets[text] for k in ("first", "last", "place"))
+                for ahead in range(0, spare + 1, step):  # bytes before the part that all strings of the band have
+                    low, high = np.maximum(first, place - ahead - step + 1), np.minimum(last, place - ahead)
+                    own = low <= high
+                    low, size, at = low[own], (high - low)[own] + length, place[own]
+                    common = range_hashes(prefix, at - ahead, at + gram + max(0, spare - ahead - step + 1))
+                    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                    body = pa.Array.from_buffers(pa.binary(), len(low), [None, pa.py_buffer(ends), pa.py_buffer(part.data[_within(low, size)])])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(range_hashes(prefix, at, at + length).view(np.int64)),
-                         pa.array(np.full(len(start), b.column("doc_id")[part.first + i].as_py())), pa.array(start.astype(np.int32))],
-                        names=["hash", "doc_id", "start"])
+                        [pa.array(common.view(np.int64)), b.column("doc_id").take(pa.array(text[own] + part.first)),
+                         pa.array((low - part.offsets[text[own]]).astype(np.int32)), body],
+                        names=["common", "doc_id", "first", "body"])
+
+    return docs.select("doc_id", "text", "runs").mapInArrow(run, "common long, doc_id long, first int, body binary")
+
+
+def _strings(bands: DataFrame, length: int) -> DataFrame:
+    """``hash, doc_id, start`` of all strings of ``bands``."""
+
+    def run(batches):
+        for b in batches:
+            for at in range(0, len(b), 4000):
+                part = b.slice(at, 4000)
+                body = part.column("body")
+                ends = np.frombuffer(body.buffers()[1], np.int32)[body.offset:body.offset + len(body) + 1].astype(np.int64)
+                prefix = prefix_sums(_BYTES[np.frombuffer(body.buffers()[2], np.uint8)[ends[0]:ends[-1]]])
+                many = np.diff(ends) - length + 1
+                start = _within(ends[:-1] - ends[0], many)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range_hashes(prefix, start, start + length).view(np.int64)),
+                     part.column("doc_id").take(pa.array(np.repeat(np.arange(len(part)), many))),
+                     pa.array(_within(part.column("first").to_numpy(), many).astype(np.int32))],
+                    names=["hash", "doc_id", "start"])
 
-    return docs.select("doc_id", "text", "ranges").mapInArrow(run, "hash long, doc_id long, start int")
+    return bands.select("doc_id", "first", "body").mapInArrow(run, "hash long, doc_id long, start int")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -106,16 +143,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     """
     own = texts(docs)
     parts = settle(_parts(own, length, gram), "parts")
-    kinds = settle(parts.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last")).alias("one")),
-                   "runs")
-    mixed = settle(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram"), "mixed-parts")
-    apart = join(kinds, mixed, "gram").select("one.*")
-    ranges = settle(apart.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")), "ranges")
-    strings = settle(_strings(join(own, ranges, "doc_id"), length), "strings")
+    # a part that occurs once has no repeated string around it
+    often = settle(parts.groupBy("gram").agg(F.count("*").alias("n"), (F.min("run") != F.max("run")).alias("mixed"))
+                   .where("n > 1").select("gram", "mixed"), "repeated-parts")
+    found = settle(join(parts, often, "gram"), "runs")
+    mixed = found.where("mixed")
+    kinds = settle(mixed.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "place")).alias("one")),
+                   "mixed-runs")
+    apart = settle(kinds.select("one.*").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "place")).alias("runs")),
+                   "runs-by-document")
+    bands = settle(_bands(join(own, apart, "doc_id"), length, gram), "bands")
+    shared = settle(bands.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common"), "shared-bands")
+    strings = settle(_strings(join(bands, shared, "common"), length), "strings")
     repeated = settle(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-strings")
     single = join(strings, repeated, "hash").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
-    whole = join(parts, settle(kinds.where("n > 1").select("gram", "run"), "repeated-runs"), ["gram", "run"])
-    marks = (single.unionByName(whole.select("doc_id", "first", "last")).groupBy("doc_id")
+    copied = join(mixed, settle(kinds.where("n > 1").select("gram", "run"), "repeated-runs"), ["gram", "run"])
+    whole = found.where("not mixed").select("doc_id", "first", "last").unionByName(copied.select("doc_id", "first", "last"))
+    marks = (single.unionByName(whole).groupBy("doc_id")
              .agg(F.collect_list(F.struct("first", "last")).alias("ranges")))
     return join(own, settle(marks, "repeated-ranges"), "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_bytes binary")
