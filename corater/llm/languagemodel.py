@@ -1,157 +1,150 @@
 """Scoring documents by cross-entropy difference between two matched n-gram models.
 
-One model is fitted to a target part of the corpus, the other to all of it.  Both are word bigram models
-over one vocabulary, with the same bigrams and the same smoothing, and the larger corpus's counts are
-scaled to the size of the target's, so that the losses differ by content alone.  A document's score is
-the mean loss per word under the target model less that under the background model: the lower, the
-more it is like the target.
-
-The vocabulary holds the words that make up at least ``WORD_SHARE`` of the corpus and the models the
-bigrams above ``PAIR_SHARE``; that bounds their number at any size.  Everything else counts as one
-unknown word, or falls back to single words.  Counts cover all documents.
+One model is fitted to a target part of the corpus, the other to all of it.  Each has single words and
+words given the one before (a text's end follows its last word), with one vocabulary, the same
+smoothing (``SMOOTHING`` more occurrences of everything), and the larger corpus's counts scaled to the size of the
+target's, so that the losses differ by content alone.  A document's score is its mean loss under the
+target model less that under the background model: the lower, the more it is like the target.
+
+All words and word pairs count, however rare.  A document of the target is compared with the others
+of it only: its own occurrences are taken off the target's counts, as rare words would otherwise tell
+members of the target from others by themselves.  What occurs in a single document is known from that
+document, so only the counts of the rest are kept in a stage table and joined with the documents.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.tables import join, settle, texts
-from corater.llm.wordhash import Words, slices, words
+from corater.llm.wordhash import Slice, mix, slices, words
 
-WORD_SHARE, PAIR_SHARE = 1e-5, 2e-6
-SMOOTHING = 50.0
-#: Different words or bigrams that a task counts before it passes them on.
+#: Occurrences that everything has on top of those counted.
+SMOOTHING = 1.0
+#: Rows that a task counts before it passes them on.
 HELD = 1_000_000
+#: The documents' words and pairs are counted and joined in so many parts, one after the other, to need less disk.
+PARTS = 3
+
+_U = np.uint64
+
+
+def text_grams(part: Slice, share: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, key and count of every different word (odd keys) and word pair (even keys) of each text, for one of ``PARTS`` shares of the keys."""
+    found = words(part)
+    after = np.append(found.hashes[1:], _U(0))
+    after[found.bounds[1:][found.counts > 0] - 1] = 0
+    keys = np.concatenate([found.hashes | _U(1), mix(mix(found.hashes) + after) & ~_U(1)])
+    texts_of = np.tile(found.text_of, 2)
+    own = np.flatnonzero((keys >> _U(1)) % _U(PARTS) == share)
+    keys, texts_of = keys[own], texts_of[own]
+    _, at, n = np.unique(mix(keys + mix(texts_of)), return_index=True, return_counts=True)
+    return texts_of[at], keys[at].view(np.int64), n
 
 
-@dataclass
-class Models:
-    """Vocabulary (sorted word hashes), kept bigrams (``before * (words + 1) + word``) and log probabilities of both models."""
-
-    vocabulary: np.ndarray
-    pairs: np.ndarray
-    pair_logs: np.ndarray
-    word_logs: np.ndarray
-    back_off_logs: np.ndarray
-
-    def losses(self, found: Words) -> np.ndarray:
-        """Summed loss of each text under the target and the background model."""
-        ids, pairs, first = word_pairs(found, self.vocabulary)
-        at = np.minimum(np.searchsorted(self.pairs, pairs), max(0, len(self.pairs) - 1))
-        known = self.pairs[at] == pairs if len(self.pairs) else np.zeros(len(pairs), bool)
-        out = []
-        for k in range(2):
-            before = pairs // (len(self.vocabulary) + 1)
-            logs = self.word_logs[k][ids] + np.where(first, 0, self.back_off_logs[k][before])
-            logs[known] = self.pair_logs[k][at[known]]
-            total = np.concatenate([[0], np.cumsum(logs)])
-            out.append(total[found.bounds[:-1]] - total[found.bounds[1:]])
-        return np.array(out)
-
-
-def word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Places in the vocabulary; its length stands for all unknown words."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
-
-
-def word_pairs(found: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's id, its bigram with the word before (-1 at a text's start), and whether it starts a text."""
-    ids = word_ids(found.hashes, vocabulary)
-    first = np.zeros(len(ids) + 1, dtype=bool)
-    first[found.bounds[:-1]] = True
-    first = first[:-1]
-    pairs = np.concatenate([[0], ids[:-1]])[:len(ids)] * (len(vocabulary) + 1) + ids
-    pairs[first] = -1
-    return ids, pairs, first
-
-
-def _counts(docs: DataFrame, keys_of, name: str) -> DataFrame:
-    """``key, n, n_target`` over all texts; ``keys_of`` gives the keys of a slice's words, negative ones are left out."""
+def _counts(known: DataFrame, share: int) -> DataFrame:
+    """``key, n, n_target, docs`` of one share of the keys."""
+
+    def summed(held):
+        key, where = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
+        sums = [np.bincount(where, np.concatenate([h[k] for h in held]), len(key)).astype(np.int64) for k in (1, 2)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, *sums, np.bincount(where, minlength=len(key)))],
+                                          names=["key", "n", "n_target", "docs"])
 
     def run(batches):
-        held = np.empty(0, np.int64), np.empty((2, 0))
+        held, rows = [], 0
         for b in batches:
             target = b.column("target").to_numpy(zero_copy_only=False)
             for part in slices(b.column("text")):
-                found = words(part)
-                own = target[part.first:part.first + len(part)][found.text_of]
-                keys, use = keys_of(found)
-                key, where = np.unique(np.concatenate([held[0], keys[use]]), return_inverse=True)
-                n = [np.bincount(where, np.concatenate([h, w]), len(key)) for h, w in zip(held[1], (np.ones(use.sum()), own[use]))]
-                held = key, np.array(n)
-                if len(key) > HELD:
-                    yield _batch(*held)
-                    held = np.empty(0, np.int64), np.empty((2, 0))
-        yield _batch(*held)
-
-    return settle(docs.mapInArrow(run, "key long, n long, n_target long").groupBy("key")
-                  .agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")), name)
-
-
-def _batch(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(key), *(pa.array(c.astype(np.int64)) for c in n)], names=["key", "n", "n_target"])
-
-
-def _above(counts: DataFrame, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted keys with at least ``share`` of all, their counts (target, all), and the totals: at most ``1 / share`` rows."""
-    total = counts.agg(F.coalesce(F.sum("n_target"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    rows = counts.where(F.col("n") >= share * total[1]).toArrow()
-    order = np.argsort(rows["key"].to_numpy())
-    return rows["key"].to_numpy()[order], np.array([rows[c].to_numpy()[order] for c in ("n_target", "n")], float), np.array(total[:], float)
-
-
-def fit_models(docs: DataFrame) -> Models:
-    """Both models from ``text, target``."""
-    words_of = lambda found: (found.hashes.view(np.int64), np.ones(len(found.hashes), bool))
-    vocabulary, singles, total = _above(_counts(docs, words_of, "words"), WORD_SHARE)
-    order = np.argsort(vocabulary.view(np.uint64))
-    vocabulary, singles = vocabulary.view(np.uint64)[order], singles[:, order]
-
-    def pairs_of(found):
-        pairs = word_pairs(found, vocabulary)[1]
-        return pairs, pairs >= 0
-
-    pairs, counts, _ = _above(_counts(docs, pairs_of, "word-pairs"), PAIR_SHARE)
-    size = len(vocabulary) + 1
-    scale = np.array([1.0, max(1.0, total[0]) / max(1.0, total[1])])[:, None]  # the background as large as the target
-    singles = np.append(singles, (total - singles.sum(axis=1))[:, None], axis=1) * scale
-    counts = counts * scale
-    word = (singles + 1 / size) / (singles.sum(axis=1, keepdims=True) + 1)
-    before = np.array([np.bincount(pairs // size, c, size) for c in counts])
-    back_off = SMOOTHING / (before + SMOOTHING)
-    pair = (counts + SMOOTHING * word[:, pairs % size]) / (before[:, pairs // size] + SMOOTHING)
-    return Models(vocabulary, pairs, np.log(pair), np.log(word), np.log(back_off))
+                text, key, n = text_grams(part, share)
+                held.append((key, n, n * target[part.first + text]))
+                rows += len(key)
+                if rows > HELD:
+                    yield summed(held)
+                    held, rows = [], 0
+        if held:
+            yield summed(held)
 
+    return (known.select("text", "target").mapInArrow(run, "key long, n long, n_target long, docs long")
+            .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "n_target", "docs"))))
 
-def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """How much every document is like the ``target`` documents (``doc_id``).
 
-    One row per document: ``doc_id, n_words, target_loss, background_loss`` (nats per word) and ``score``,
-    their difference.  Texts without words and null texts have losses and score null.  Without any
-    target document the target model knows nothing and all losses are those of a uniform guess.
-    """
-    marked = settle(target.select("doc_id").distinct().withColumn("target", F.lit(1)), "targets")
-    known = settle(join(texts(docs), marked, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0))), "marked-texts")
-    models = docs.sparkSession.sparkContext.broadcast(fit_models(known.select("text", "target")))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def _document_grams(known: DataFrame, share: int) -> DataFrame:
+    """``doc_id, key, own, own_target``: a document's words and pairs of one share of the keys."""
+    kind = known.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for b in batches:
+            target = b.column("target").to_numpy(zero_copy_only=False)
             for part in slices(b.column("text")):
-                found = words(part)
-                n = found.counts
-                loss = [pa.array(x / np.maximum(n, 1), mask=n == 0) for x in models.value.losses(found)]
-                yield pa.RecordBatch.from_arrays([b.column("doc_id").slice(part.first, len(part)), pa.array(n), *loss],
-                                                 names=["doc_id", "n_words", "target_loss", "background_loss"])
-
-    scored = known.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_words long, target_loss double, background_loss double")
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+                text, key, n = text_grams(part, share)
+                at = part.first + text
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("doc_id").take(pa.array(at)), pa.array(key), pa.array(n.astype(np.int32)),
+                     pa.array((n * target[at]).astype(np.int32))], names=["doc_id", "key", "own", "own_target"])
+
+    return known.mapInArrow(run, f"doc_id {kind}, key long, own int, own_target int")
+
+
+def _lengths(known: DataFrame) -> DataFrame:
+    """``doc_id, target, n_words``."""
+    kind = known.schema["doc_id"].dataType.simpleString()
+
+    def run(batches):
+        for b in batches:
+            for part in slices(b.column("text")):
+                yield pa.RecordBatch.from_arrays([*(b.column(c).slice(part.first, len(part)) for c in ("doc_id", "target")),
+                                                  pa.array(words(part).counts)], names=["doc_id", "target", "n_words"])
+
+    return known.select("doc_id", "target", "text").mapInArrow(run, f"doc_id {kind}, target int, n_words long")
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """How much every document is like the ``target`` documents (``doc_id``, unique in ``docs``).
+
+    One row per document: ``doc_id, n_words, target_loss, background_loss`` (nats, the mean over its
+    words and word pairs) and ``score``, their difference.  Texts without words and null texts have
+    losses and score null.  Without any target document the target model knows nothing and all losses
+    are those of a uniform guess.
+    """
+    marked = settle(target.select("doc_id").distinct().withColumn("target", F.lit(1)), "targets")
+    known = settle(join(texts(docs), marked, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0))), "marked-texts")
+    lengths = settle(_lengths(known), "lengths")
+    total, in_target = lengths.agg(F.coalesce(F.sum("n_words"), F.lit(0)),
+                                   F.coalesce(F.sum(F.col("n_words") * F.col("target")), F.lit(0))).first()
+    scale = in_target / max(1, total)  # the background as large as the target
+
+    is_word = F.col("key").bitwiseAND(F.lit(1)) == 1
+    shared, vocabulary = [], 0
+    for share in range(PARTS):
+        # words of a single document are kept to count the vocabulary
+        counted = _counts(known, share).withColumn("alone", F.col("docs") == 1)
+        kept = settle(counted.where(~F.col("alone") | is_word).select("key", "n", "n_target", "alone"), "counts")
+        vocabulary += kept.where(is_word).count()
+        shared.append(kept.where("not alone").drop("alone"))
+
+    def gain(count: Column) -> Column:
+        """What known occurrences take off the loss; a word is also what its next word depends on."""
+        count = count / SMOOTHING
+        return F.col("own") * (F.log1p(count) - F.when(is_word, F.log1p(count / (vocabulary + 1))).otherwise(0.0))
+
+    gains = None
+    for share, counts in enumerate(shared):
+        rows = join(_document_grams(known, share), counts, "key", "left").select(
+            "doc_id", gain(F.coalesce("n_target", "own_target") - F.col("own_target")).alias("target_gain"),
+            gain(F.coalesce("n", "own") * scale).alias("background_gain"))
+        part = settle(rows.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in rows.columns[1:])), "gains")
+        gains = part if gains is None else gains.unionByName(part)
+    gains = settle(gains.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in gains.columns[1:])), "all-gains")
+
+    def loss(size: Column, gain: str) -> Column:
+        n = F.col("n_words")
+        return F.when(n > 0, (F.log(size / SMOOTHING + vocabulary) + F.log(F.lit(vocabulary + 1.0)) - F.coalesce(gain, F.lit(0.0)) / n) / 2)
+
+    return join(lengths, gains, "doc_id", "left").select(
+        "doc_id", "n_words", loss(in_target - F.col("n_words") * F.col("target"), "target_gain").alias("target_loss"),
+        loss(F.lit(total * scale), "background_gain").alias("background_loss"),
+    ).withColumn("score", F.col("target_loss") - F.col("background_loss"))

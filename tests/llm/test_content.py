@@ -1,14 +1,15 @@
 """Operators that judge what a text says: languages, quality, likeness, licenses and benchmark passages."""
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from corater.llm.decontamination import contamination
 from corater.llm.language import learn_languages, predict_languages
-from corater.llm.languagemodel import cross_entropy_difference
+from corater.llm.languagemodel import SMOOTHING, cross_entropy_difference
 from corater.llm.licenses import PHRASES, license_scan
 from corater.llm.quality import quality_scores
 from corpus_rows import LOWER, docs, frame, nothing, rows
@@ -69,6 +70,38 @@ def test_likeness_to_target(spark, nothing):
     assert cross_entropy_difference(nothing, target).count() == 0
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    common = " ".join(["the of and to"] * 60_000)
+    rows = [(0, common), (1, common), (2, "quokka burrow"), (3, "quokka burrow"), (4, "lathe spindle"), (5, "lathe spindle"),
+            (6, "gneiss"), (7, "quokka burrow"), (8, "lathe spindle")]
+    target = spark.createDataFrame([(0,), (2,), (3,)], "doc_id long")
+    found = {r.doc_id: r.score for r in cross_entropy_difference(frame(spark, rows), target).collect()}
+    assert found[7] < found[6] < found[8]
+
+
+def test_likeness_is_that_of_a_direct_count(spark, docs, rows):
+    chosen = [i for i, _ in rows if i % 2 == 0]
+    split = {i: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER)) for i, t in rows}
+    grams = {i: Counter([*w, *zip(w, [*w[1:], None])]) for i, w in split.items()}
+    every, size = sum(grams.values(), Counter()), len({w for ws in split.values() for w in ws})
+    inside = sum((grams[i] for i in chosen), Counter())
+    more = SMOOTHING
+    scale = sum(len(split[i]) for i in chosen) / sum(map(len, split.values()))
+    found = cross_entropy_difference(docs, spark.createDataFrame([(i,) for i in chosen], "doc_id long")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        own, w = grams[r.doc_id], split[r.doc_id]
+        if not w:
+            assert r.score is None
+            continue
+        for loss, count, total in (
+                (r.target_loss, lambda g: inside[g] - own[g] * (r.doc_id in chosen), sum(len(split[i]) for i in chosen if i != r.doc_id)),
+                (r.background_loss, lambda g: scale * every[g], scale * sum(map(len, split.values())))):
+            single = sum(math.log((total + more * size) / (count(x) + more)) for x in w)
+            pair = sum(math.log((count(x) + more * (size + 1)) / (count((x, y)) + more)) for x, y in zip(w, [*w[1:], None]))
+            assert loss == pytest.approx((single + pair) / 2 / len(w))
+
+
 def test_licenses(spark, docs, rows, nothing):
     notices = [(2000, "CC-BY cc by, All Rights\nReserved. all rights"), (2001, "x " * 30 + "Licensed under the Apache License, Version 2.0!"),
                (2002, "Permission is hereby granted, entirely free of charge, to any person obtaining a copy of this software "
