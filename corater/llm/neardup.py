@@ -7,8 +7,9 @@
 * Neighbours whose whole signatures are alike at ``LOOSE`` or more are joined into clusters.  That is
   far below the similarity asked for, so both ends of a real link are in one cluster.
 * Inside a cluster the full sets are compared, all with all, in blocks of bounded size.  Blocks of a
-  larger cluster share some documents, which ties their parts together; whatever then is outside the
-  cluster's main part is compared with all blocks.  No link between two parts can be missed that way.
+  larger cluster share some documents, which ties their parts together.
+* Whatever then is outside a cluster's main part finds its links by its rarest shingles: two sets that
+  are alike enough always have one of them in common.  No link between two parts can be missed that way.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ NEIGHBOURS, FIRST = 12, 6
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 2_000_000
 SHARED = 32
 ORDER_ROWS = 200_000
+#: Counters that tell rare shingles from common ones; those that share a counter only cost time.
+COUNTERS = 1 << 20
 
 _U = np.uint64
 _SALTS = mix(np.arange(1, TREES * VALUES + 1, dtype=np.uint64)) | _U(1)
@@ -219,6 +222,75 @@ def _confirm(members: DataFrame, size: int, percent: int) -> DataFrame:
             .select("cluster", "block", "doc_id", "text").mapInArrow(run, "a long, b long"))
 
 
+def _shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """About how often each shingle occurs, by its remainder modulo ``COUNTERS``."""
+
+    def run(batches):
+        n = np.zeros(COUNTERS, np.int64)
+        for b in batches:
+            for part in slices(b.column("text")):
+                n += np.bincount((shingle_sets(part, size)[0] % _U(COUNTERS)).view(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], names=["at", "n"])
+
+    found = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def links_by_rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All links ``a, b`` between ``outside`` documents and those of other components (``doc_id, text, component, outside``).
+
+    With all shingles in one order, two sets of ``m`` and ``n`` that are alike enough have at least
+    ``percent * (m + n) / (100 + percent)`` in common, so the first common one has as many places from
+    it to the end of either set.  The order puts rare shingles first, which few documents share.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, size))
+
+    def rarest(batches):
+        for b in batches:
+            for part in slices(b.column("text")):
+                hashes, bounds = shingle_sets(part, size)
+                rows, keys, left, sizes = [], [], [], []
+                for i in range(len(part)):
+                    own = np.unique(hashes[bounds[i]:bounds[i + 1]])
+                    n = len(own)
+                    first = n - -(-percent * n // 100) + 1 if n else 0
+                    keys.append(own[np.lexsort((own, counts.value[own % _U(COUNTERS)]))[:first]])
+                    rows.append(np.full(first, part.first + i))
+                    left.append(n - np.arange(first))
+                    sizes.append(np.full(first, n))
+                at = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [*(b.column(c).take(at) for c in ("doc_id", "component", "outside")),
+                     pa.array(np.concatenate(keys).view(np.int64)), *(pa.array(np.concatenate(x).astype(np.int64)) for x in (left, sizes))],
+                    names=["doc_id", "component", "outside", "shingle", "left", "size"])
+
+    rare = settle(docs.mapInArrow(rarest, "doc_id long, component long, outside boolean, shingle long, left long, size long"), "rare")
+    mine = rare.where("outside").select("shingle", *(F.col(c).alias(f"my_{c}") for c in ("doc_id", "component", "left", "size")))
+    near = F.least("left", "my_left") * (100 + percent) >= (F.col("size") + F.col("my_size")) * percent
+    pairs = join(mine, rare, "shingle").where(near & (F.col("component") != F.col("my_component"))).select(
+        F.least("doc_id", "my_doc_id").alias("a"), F.greatest("doc_id", "my_doc_id").alias("b")).distinct()
+    text = docs.select("doc_id", "text")
+    both = join(settle(pairs, "rare-pairs"), text.toDF("a", "text_a"), "a")
+    both = join(both, text.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+
+    def alike(batches):
+        for b in batches:
+            sets = []
+            for c in ("text_a", "text_b"):
+                sets.append([])
+                for part in slices(b.column(c)):
+                    hashes, bounds = shingle_sets(part, size)
+                    sets[-1] += [np.unique(hashes[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+            common = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
+            near = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(common, *sets)]
+            yield b.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return both.mapInArrow(alike, "a long, b long")
+
+
 def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links on full sets among the documents of each cluster (``doc_id, cluster, n_shingles``)."""
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).select(
@@ -239,9 +311,11 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: in
     main = (held.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
             .agg(F.max(F.struct("n", "component"))["component"].alias("main")))
     outside = settle(held.join(settle(main, "main-parts"), "cluster").where("component <> main").select("doc_id"), "outside")
-    again = large.join(outside, "doc_id", "left_semi").withColumn("block", everywhere)
-    touched = own.join(again.select("cluster").distinct(), "cluster", "left_semi")
-    return links.unionByName(_confirm(touched.where("blocks > 1").unionByName(again), size, percent))
+    touched = held.join(held.join(outside, "doc_id", "left_semi").select("cluster").distinct(), "cluster", "left_semi")
+    touched = touched.join(outside.withColumn("outside", F.lit(True)), "doc_id", "left").select(
+        "doc_id", "component", F.coalesce("outside", F.lit(False)).alias("outside"))
+    rest = settle(join(large.select("doc_id", "text"), settle(touched, "touched"), "doc_id"), "rest")
+    return links.unionByName(links_by_rare_shingles(rest, size, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:

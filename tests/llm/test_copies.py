@@ -58,6 +58,26 @@ def test_crowded_cluster_is_compared_across_blocks(spark, monkeypatch):
     assert {tuple(r) for r in neardup.near_duplicates(frame(spark, rows), 3, 85).collect()} == near_groups(rows, 3, 85)
 
 
+def test_pairs_with_a_common_template_are_compared_in_small_groups(spark, monkeypatch):
+    template = [f"w{i}" for i in range(70)]
+    rows = []
+    for i in range(60):
+        own = [f"x{i}-{k}" for k in range(30)]
+        rows += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + own[:-1] + ["y"]))]
+    groups, confirm = [], neardup._confirm
+
+    def watched(members, *more):
+        groups.append(members.groupBy("cluster", "block").count().agg({"count": "max"}).first()[0])
+        return confirm(members, *more)
+
+    monkeypatch.setattr(neardup, "_confirm", watched)
+    monkeypatch.setattr(neardup, "LOOSE", 0.3)
+    monkeypatch.setattr(neardup, "BLOCK_DOCS", 10)
+    monkeypatch.setattr(neardup, "SHARED", 3)
+    assert {tuple(r) for r in neardup.near_duplicates(frame(spark, rows), 3, 85).collect()} == near_groups(rows, 3, 85)
+    assert max(groups) < 40
+
+
 def test_links_and_components(spark):
     random = np.random.default_rng(3)
     links = random.integers(0, 300, (200, 2))
