@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.llm import decontamination, exact, language, languagemodel, licenses, neardup, packedfiles, packing, quality, repeats
+from corater.llm import (decontamination, exact, filteraudit, language, languagemodel, licenses, neardup, packedfiles, packing,
+                         quality, repeats, subwords)
 from corater.sources.tables import read_table
 
 
@@ -71,3 +72,17 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once in the corpus."""
     return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept_bytes")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at every step of every order, by source."""
+    failed = filteraudit.failures(read_table(spark, folder, "documents"))
+    return filteraudit.interaction_audit(failed, read_table(spark, folder, "labels"))
+
+
+def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    decoded = subwords.decode_ids(subwords.encode_texts(read_table(spark, folder, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
