@@ -4,9 +4,10 @@ Spark does the distribution: preferences are routed to a *user partition* ``p``,
 each partition receives copies of the matrix rows its users need, and the
 candidate items are cut into *column blocks* ``jc``.  Every ``(p, jc)`` cell of
 that grid is one task, bounded in memory and work by the grid size.  Inside a
-task, numpy accumulates the scores of a chunk of users in a dense array with one
-``bincount`` and keeps either every non-zero score or each user's top k of the
-block.  The global top k is the top k of the per-block top k, so Spark only
+task, numpy accumulates the scores of a chunk of users in a dense array and keeps
+either every non-zero score or each user's top k of the block.  The longest matrix
+rows are laid out densely, so a user's share of them is one vector product; the
+partial products of all others are summed with one ``bincount``.  The global top k is the top k of the per-block top k, so Spark only
 merges small results; users split over several partitions (hot users) have
 their partial sums merged by a Spark aggregation.
 """
@@ -26,6 +27,9 @@ OUT_SCHEMA = "user_id bigint, item_id bigint, score double, partial boolean"
 # Dense cells and partial products handled per chunk of users.
 CHUNK_CELLS = 16_000_000
 CHUNK_PRODUCTS = 8_000_000
+# Matrix rows that fill a sixteenth of the block's columns are stored densely, up to so many cells.
+DENSE_FILL = 16
+DENSE_CELLS = 16_000_000
 
 
 def _empty() -> pd.DataFrame:
@@ -56,6 +60,28 @@ def _drop_own_items(acc, users, cols, all_users, all_items, first, last, whole)
     acc[rows[keep], cells[keep]] = 0
 
 
+def _dense_rows(owner: np.ndarray, columns: np.ndarray, counts: np.ndarray, lengths: np.ndarray, n_cols: int):
+    """The longest matrix rows as a dense array, and each item's row in it (-1: not among them)."""
+    longest = np.argsort(-lengths, kind="stable")[:max(1, DENSE_CELLS // n_cols)]
+    longest = longest[lengths[longest] * DENSE_FILL >= n_cols]
+    row = np.full(len(lengths), -1)
+    row[longest] = np.arange(len(longest))
+    cell = row[owner]
+    held = cell >= 0
+    dense = np.bincount(cell[held] * n_cols + columns[held], weights=counts[held], minlength=len(longest) * n_cols)
+    return dense.reshape(len(longest), n_cols), row
+
+
+def _add_dense(acc: np.ndarray, dense: np.ndarray, user: np.ndarray, row: np.ndarray, rating: np.ndarray) -> None:
+    """Adds ``rating * dense[row]`` to the scores of each preference's user (ascending)."""
+    bounds = np.searchsorted(user, np.arange(len(acc) + 1))
+    step = max(1, CHUNK_PRODUCTS // dense.shape[1])
+    for u in np.flatnonzero(np.diff(bounds)):
+        for at in range(bounds[u], bounds[u + 1], step):
+            part = slice(at, min(at + step, bounds[u + 1]))
+            acc[u] += rating[part] @ dense[row[part]]
+
+
 def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None,
                  exclude_rated: bool = False) -> pd.DataFrame:
     """Scores of one grid cell.
@@ -74,6 +100,8 @@ def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None,
     ends = np.append(starts[1:], len(row_items))
     cols, col_index = np.unique(rows["other_item_id"].to_numpy(), return_inverse=True)
     counts = rows["count"].to_numpy().astype("float64")
+    lengths = ends - starts
+    dense, dense_row = _dense_rows(np.repeat(np.arange(len(items)), lengths), col_index, counts, lengths, len(cols))
 
     all_users = prefs["user_id"].to_numpy()
     all_items = prefs["item_id"].to_numpy()
@@ -88,7 +116,8 @@ def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None,
     order = np.argsort(user_index, kind="stable")
     user_index = user_index[order]
     row_start = starts[pos][order]
-    row_len = (ends[pos] - starts[pos])[order]
+    in_dense = dense_row[pos][order]
+    row_len = np.where(in_dense < 0, lengths[pos][order], 0)
     rating = prefs["rating"].to_numpy()[order]
     partial_user = np.zeros(len(users), dtype=bool)
     partial_user[user_index[prefs["splits"].to_numpy()[order] > 1]] = True
@@ -111,7 +140,9 @@ def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None,
         weights = counts[offsets] * np.repeat(rating[lo:hi], lens)
         n_users = last - first
         acc = np.bincount(local_user * n_cols + col_index[offsets], weights=weights,
-                          minlength=n_users * n_cols).reshape(n_users, n_cols)
+                          minlength=n_users * n_cols).astype("float64", copy=False).reshape(n_users, n_cols)
+        long = lo + np.flatnonzero(in_dense[lo:hi] >= 0)
+        _add_dense(acc, dense, user_index[long] - first, in_dense[long], rating[long])
         whole = ~partial_user[first:last]
         if exclude_rated:
             _drop_own_items(acc, users, cols, all_users, all_items, first, last, whole)

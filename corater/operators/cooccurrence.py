@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.skew import CELL_OUTPUT_BUDGET, block_join, output_partitions
+from corater.sources.files import cut_lineage
 
 
 def _user_split_plan(rows: DataFrame, budget: int):
     """Split factors for users whose pair count exceeds one cell's budget."""
     block = max(1, int(budget ** 0.5))
-    sizes = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = cut_lineage(rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")))
     total_pairs = sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
     splits = sizes.where(F.col("n") > block).select(
         "user_id",
@@ -56,17 +57,21 @@ def item_pairs(prefs: DataFrame) -> DataFrame:
     return weighted_pairs(prefs.select("user_id", "item_id"))
 
 
+def _both_orders(half: DataFrame) -> DataFrame:
+    """Cells counted for ``item_id <= other_item_id`` only, given in both orders."""
+    cell = F.struct("item_id", "other_item_id")
+    mirrored = F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"))
+    cells = F.when(F.col("item_id") == F.col("other_item_id"), F.array(cell)).otherwise(F.array(cell, mirrored))
+    return half.select(F.explode(cells).alias("cell"), "count").select("cell.item_id", "cell.other_item_id", "count")
+
+
 def cooccurrence(prefs: DataFrame) -> DataFrame:
     """``item_id, other_item_id, count``: users preferring both items, diagonal included.
 
     The matrix is symmetric: each pair is counted in one order, and the counts are mirrored.
     """
     pairs = item_pairs(prefs).where("item_id <= other_item_id")
-    half = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
-    cell = F.struct("item_id", "other_item_id")
-    mirrored = F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"))
-    cells = F.when(F.col("item_id") == F.col("other_item_id"), F.array(cell)).otherwise(F.array(cell, mirrored))
-    return half.select(F.explode(cells).alias("cell"), "count").select("cell.item_id", "cell.other_item_id", "count")
+    return _both_orders(pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count")))
 
 
 def row_counts(ratings: DataFrame) -> DataFrame:
@@ -77,12 +82,13 @@ def row_counts(ratings: DataFrame) -> DataFrame:
 
 
 def bag_cooccurrence(ratings: DataFrame) -> DataFrame:
-    """``B(i, j) = sum_u n(u,i) * n(u,j)`` over raw rows: repeats multiply, zeros count."""
-    counts = row_counts(ratings).select("user_id", "item_id", "n")
-    pairs = weighted_pairs(counts, weight="n")
-    return pairs.groupBy("item_id", "other_item_id").agg(
-        F.sum(F.col("n") * F.col("other_n")).alias("count")
-    )
+    """``B(i, j) = sum_u n(u,i) * n(u,j)`` over raw rows: repeats multiply, zeros count.
+
+    ``ratings`` is read once; like :func:`cooccurrence`, each pair is made in one order.
+    """
+    counts = cut_lineage(row_counts(ratings).select("user_id", "item_id", "n"))
+    pairs = weighted_pairs(counts, weight="n").where("item_id <= other_item_id")
+    return _both_orders(pairs.groupBy("item_id", "other_item_id").agg(F.sum(F.col("n") * F.col("other_n")).alias("count")))
 
 
 def cooccurrence_rows(cooc: DataFrame) -> DataFrame:

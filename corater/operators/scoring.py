@@ -18,17 +18,16 @@ from pyspark.sql import functions as F
 from corater.operators import block_product
 from corater.operators.cooccurrence import row_counts
 from corater.operators.ranking import top_k
-from corater.operators.skew import CELL_OUTPUT_BUDGET, attach_small, block_join, output_partitions
+from corater.operators.skew import CELL_OUTPUT_BUDGET, MAX_BROADCAST_ROWS, attach_small, block_join, output_partitions
 from corater.sources.files import cut_lineage
 
 
-def _item_split_plan(left: DataFrame, cooc: DataFrame, budget: int, rater: str = "user_id"):
+def _item_split_plan(left: DataFrame, cooc: DataFrame, budget: int):
     """Split factors for items whose raters x row length exceed one cell's budget."""
     block = max(1, int(budget ** 0.5))
     raters = left.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
     cells = cooc.groupBy("item_id").agg(F.count(F.lit(1)).alias("cells"))
-    stats = raters.join(cells, "item_id").withColumn("products", F.col("raters") * F.col("cells"))
-    stats = stats.persist()
+    stats = cut_lineage(raters.join(cells, "item_id").withColumn("products", F.col("raters") * F.col("cells")))
     total = stats.agg(F.sum("products")).first()[0] or 0
     left_splits = F.ceil(F.col("raters") / block).cast("int")
     splits = stats.where(F.col("products") > budget).select(
@@ -45,12 +44,13 @@ def join_cooccurrence(ratings: DataFrame, cooc: DataFrame,
 
     ``ratings`` carries ``user_id, item_id, rating`` and any extra columns;
     ``cooc`` carries ``item_id, other_item_id, count``.  Ratings of items with no
-    matrix row are dropped.
+    matrix row are dropped.  A popular item's ratings are told apart by all their
+    columns, so even one user's many events on it go to several tasks.
     """
     spark = ratings.sparkSession
     cells = cooc.select("item_id", "other_item_id", "count")
     splits, total = _item_split_plan(ratings, cells, budget)
-    return block_join(ratings, cells, "item_id", "user_id", "other_item_id", splits,
+    return block_join(ratings, cells, "item_id", ratings.columns, "other_item_id", splits,
                       output_partitions(spark, total))
 
 
@@ -78,11 +78,10 @@ def _user_split_plan(prefs: DataFrame, cells: DataFrame):
     Returns (per-user products, number of preferences, total products, total
     cells, largest per-user products).
     """
-    row_len = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("cells")).persist()
+    row_len = cut_lineage(cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("cells")))
     total_cells = row_len.agg(F.sum("cells")).first()[0] or 0
-    per_user = prefs.join(row_len, "item_id").groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("cells").alias("products"))
-    per_user = per_user.persist()
+    per_user = cut_lineage(prefs.join(row_len, "item_id").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cells").alias("products")))
     n_prefs, total, most = per_user.agg(F.sum("n"), F.sum("products"), F.max("products")).first()
     return per_user, n_prefs or 0, total or 0, total_cells, most or 0
 
@@ -107,6 +106,19 @@ def grid_shape(spark, n_prefs: int, total: int, total_cells: int, max_user_produ
     return max(parts, user_splits), blocks, blocks * TASK_PRODUCTS
 
 
+def routed(prefs: DataFrame, cells: DataFrame, budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
+    """A copy of each preference for every column block ``jc`` in which its item has matrix cells, and no other.
+
+    ``cells`` has ``item_id, other_item_id, jc``.  The list of blocks by item is broadcast only where
+    its counted rows are few; beyond that, a popular item's preferences are spread over several tasks.
+    """
+    blocks = cut_lineage(cells.select("item_id", "jc").distinct())
+    if blocks.count() <= MAX_BROADCAST_ROWS:
+        return prefs.join(F.broadcast(blocks), "item_id")
+    splits, total = _item_split_plan(prefs, blocks, budget)
+    return block_join(prefs, blocks, "item_id", "user_id", "jc", splits, output_partitions(prefs.sparkSession, total))
+
+
 def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated: bool,
                  budget: int) -> DataFrame:
     """``user_id, item_id, score`` from the block product (every score, or per-user top k)."""
@@ -125,6 +137,8 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
         "user_id", "item_id", "rating", splits.alias("splits"),
         F.pmod(F.xxhash64("user_id", bucket), F.lit(parts)).cast("int").alias("p"),
     )
+    cells = cells.withColumn("jc", F.pmod(F.xxhash64("other_item_id"), F.lit(blocks)).cast("int"))
+    left = routed(tagged, cells, budget)
     if parts == 1:
         # One user partition needs every row: route the cells without copying them.
         copies = cells.withColumn("p", F.lit(0))
@@ -133,15 +147,19 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
         row_splits, _ = _item_split_plan(needed, cells, budget)
         copies = block_join(needed, cells, "item_id", "p", "other_item_id", row_splits,
                             output_partitions(spark, min(copies_bound, total)))
-    copies = copies.select("p", "item_id", "other_item_id", "count",
-                           F.pmod(F.xxhash64("other_item_id"), F.lit(blocks)).cast("int").alias("jc"))
-    left = tagged.withColumn("jc", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    # Fresh column identities: both sides descend from the same preferences.
-    left = left.select(*[F.col(c).alias(c) for c in left.columns])
-    copies = copies.select(*[F.col(c).alias(c) for c in copies.columns])
+
+    def dealt(side: DataFrame, *columns: str) -> DataFrame:
+        """Each grid cell in a partition of its own, so that no task gets several by chance."""
+        # fresh column identities: both sides descend from the same preferences
+        fresh = [F.col(c).alias(c) for c in columns]
+        return side.select(*fresh, (F.col("p") * blocks + F.col("jc")).alias("cell")).repartitionById(
+            parts * blocks, F.col("cell"))
+
+    left = dealt(left, "user_id", "item_id", "rating", "splits")
+    copies = dealt(copies, "item_id", "other_item_id", "count")
     out = (
-        left.groupBy("p", "jc")
-        .cogroup(copies.groupBy("p", "jc"))
+        left.groupBy("cell")
+        .cogroup(copies.groupBy("cell"))
         .applyInPandas(block_product.kernel(k, exclude_rated), block_product.OUT_SCHEMA)
     )
     if max_user <= user_bound:
@@ -161,8 +179,8 @@ def score_items(prefs: DataFrame, cooc: DataFrame, budget: int = CELL_OUTPUT_BUD
     """``user_id, item_id, score``: ``S(u,j)`` for every candidate with a non-zero score.
 
     Computed by the block product (see :mod:`corater.operators.block_product`):
-    preferences go to user partitions, matrix-row copies to (partition, column
-    block) cells, and each grid cell accumulates its scores densely in one task.
+    preferences go to the grid cells (user partition, column block) that hold
+    matrix cells of their items, and each grid cell accumulates its scores densely in one task.
     Already-rated items stay candidates; exact cancellations to 0 are left out.
     """
     return _grid_scores(prefs, cooc, None, False, budget)

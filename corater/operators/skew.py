@@ -38,8 +38,10 @@ PARTITION_OUTPUT_TARGET = 8_000_000
 
 def attach_small(df: DataFrame, small: DataFrame, key, how: str = "left",
                  max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a side table that is usually small: broadcast only if its row count is checked."""
-    small = small.persist()
+    """Join a side table that is usually small: broadcast only if its row count is checked.
+
+    ``small`` is read twice, so it should come from a stored table.
+    """
     if small.count() <= max_rows:
         return df.join(F.broadcast(small), key, how)
     return df.join(small, key, how)
@@ -51,21 +53,22 @@ def output_partitions(spark, estimated_rows: int, target: int = PARTITION_OUTPUT
     return max(floor, math.ceil(max(estimated_rows, 1) / target))
 
 
-def block_join(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str,
+def block_join(left: DataFrame, right: DataFrame, key: str, left_id: str | list[str], right_id: str,
                splits: DataFrame, partitions: int) -> DataFrame:
     """Equi-join ``left`` and ``right`` on ``key``, splitting hot keys into a grid.
 
     ``splits`` holds ``key, left_splits, right_splits`` for hot keys only; other
-    keys use one cell.  The result has the columns of both sides (``key`` once).
+    keys use one cell.  The result has the columns of both sides (``key`` once).  ``left_id`` and
+    ``right_id`` name what tells the rows of a key apart.
     """
     splits = splits.select(key, F.col("left_splits").alias("_ls"), F.col("right_splits").alias("_rs"))
 
-    def prepare(df: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
+    def prepare(df: DataFrame, own_id: str | list[str], own: str, other: str) -> DataFrame:
         df = attach_small(df, splits, key)
         df = df.withColumn("_ls", F.coalesce("_ls", F.lit(1))).withColumn("_rs", F.coalesce("_rs", F.lit(1)))
         own_splits = "_ls" if own == "_a" else "_rs"
         other_splits = "_rs" if own == "_a" else "_ls"
-        df = df.withColumn(own, F.pmod(F.xxhash64(own_id), F.col(own_splits)))
+        df = df.withColumn(own, F.pmod(F.xxhash64(*([own_id] if isinstance(own_id, str) else own_id)), F.col(own_splits)))
         df = df.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_splits) - 1)))
         return df.drop("_ls", "_rs").repartition(partitions, key, "_a", "_b")
 

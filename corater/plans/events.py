@@ -228,7 +228,7 @@ def bracket_text_lines(spark: SparkSession, root: str, out: str | None = None) -
 
 def join_ratings_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """Each usable event joined with every cell of its item's bag co-occurrence row."""
-    rows = feed(spark, root).select("event_id", "user_id", "item_id", "rating")
+    rows = cut_lineage(feed(spark, root).select("event_id", "user_id", "item_id", "rating"))
     bag = co.bag_cooccurrence(rows)
     joined = join_cooccurrence(rows, bag)
     return joined.select("event_id", "user_id", "item_id", "rating", "other_item_id", "count")

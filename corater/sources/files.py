@@ -9,6 +9,7 @@ uncompressed.
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,15 +19,29 @@ def version_path(path: str, number: int) -> str:
     return f"{path.rstrip('/')}/version-{number:020d}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+# Versions of each stage table that this process has written and not yet removed, oldest first.
+_written: dict[str, list[str]] = defaultdict(list)
+# Complete versions of a stage table that stay: the new one, and the one that may still be read.
+KEPT_VERSIONS = 2
+
+
+def materialize(df: DataFrame, path: str, keep: int = KEPT_VERSIONS) -> DataFrame:
     """Save ``df`` as the new version of the stage table at ``path`` and continue from the saved rows.
 
     Each version has a folder of its own, so earlier ones stay readable, and a job that fails leaves
-    the last complete one in place.
+    them all in place.  Once the new version is complete, those that this process wrote before the
+    last ``keep`` are removed.  Versions from other processes are never touched.
     """
+    spark, path = df.sparkSession, path.rstrip("/")
     version = version_path(path, time.time_ns())
     df.write.option("compression", "zstd").parquet(version)
-    return df.sparkSession.read.parquet(version)
+    own = _written[path]
+    own.append(version)
+    while len(own) > max(keep, 1):
+        old = spark._jvm.org.apache.hadoop.fs.Path(own[0])
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        own.pop(0)
+    return spark.read.parquet(version)
 
 
 def read_stage(spark: SparkSession, path: str) -> DataFrame | None:

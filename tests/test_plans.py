@@ -1,4 +1,4 @@
-"""Physical plans: no Python evaluation or Cartesian products, pruned scans, limited windows."""
+"""Physical plans: no Python columns or Cartesian products, pruned scans, limited windows."""
 
 from corater.plans import events
 from corater.plans.recommend import recommend
@@ -8,9 +8,9 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_flagship_stays_in_the_jvm(spark, tiny):
-    ranked = events.recommend_from_events(spark, tiny)
-    plan = _plan(ranked)
+def test_flagship_runs_python_only_for_the_product(spark, tiny):
+    plan = _plan(events.recommend_from_events(spark, tiny))
+    assert plan.count("InPandas") == 1 and "FlatMapCoGroupsInPandas" in plan
     for word in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert word not in plan
     assert "WindowGroupLimit" in plan

@@ -5,8 +5,12 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import rows_of
+from corater.operators import block_product, scoring
 from corater.operators import cooccurrence as co
+from corater.operators.ranking import top_k
 from corater.operators.scoring import join_cooccurrence, score_items
 
 
@@ -53,13 +57,46 @@ def test_split_scoring_join_equals_plain_scores(spark):
     assert len(rows_of(score_items(prefs, cooc))) > 0
 
 
+def test_one_users_events_on_a_popular_item_go_to_several_tasks(spark):
+    events = spark.createDataFrame([(k, 1, 7, 3.0) for k in range(400)] + [(999, 2, 7, 1.0)],
+                                   "event_id bigint, user_id bigint, item_id bigint, rating double")
+    cooc = spark.createDataFrame([(7, j, 1) for j in range(50)], "item_id bigint, other_item_id bigint, count bigint")
+    joined = join_cooccurrence(events, cooc, budget=400)
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r[1] for r in per_task) == 401 * 50
+    assert len(per_task) > 3 and max(r[1] for r in per_task) < 401 * 50 / 2
+
+
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_preferences_go_only_where_their_item_has_cells(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_ROWS", broadcast_rows)
+    prefs = _prefs(spark)
+    # item i has cells in the blocks below i % 6; items divisible by 6 have none
+    cells = spark.createDataFrame([(i, 100 * i + n, j) for i in range(90) for j in range(i % 6) for n in range(3)],
+                                  "item_id bigint, other_item_id bigint, jc int")
+    want = sorted((u, i, r, j) for u, i, r in rows_of(prefs) for j in range(i % 6))
+    found = scoring.routed(prefs, cells, budget=20)
+    assert rows_of(found, ["user_id", "item_id", "rating", "jc"]) == sorted(want, key=repr)
+    assert len(want) < prefs.count() * 5
+
+
+def test_raw_row_pairs_multiply_and_read_their_input_once(spark, tmp_path):
+    rows = [(1, 10, 1.0)] * 3 + [(1, 20, 0.0)] * 2 + [(2, 10, 2.0), (2, 30, 1.0)]
+    spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").write.parquet(str(tmp_path / "rows"))
+    bag = co.bag_cooccurrence(spark.read.parquet(str(tmp_path / "rows")))
+    assert rows_of(bag) == [(10, 10, 10), (10, 20, 6), (10, 30, 1), (20, 10, 6), (20, 20, 4), (30, 10, 1), (30, 30, 1)]
+    assert "FileScan" not in bag._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("shape", [
     {"TASK_PREFS": 30, "TASK_PRODUCTS": 500, "TASK_COPIES": 10**9},
     {"TASK_PREFS": 10**9, "TASK_PRODUCTS": 400, "TASK_COPIES": 60},
 ])
-def test_block_product_equals_plain_sum(spark, monkeypatch, shape):
-    from corater.operators import scoring
-    from corater.operators.ranking import top_k
+@pytest.mark.parametrize("dense_fill, dense_cells", [(0, 1), (1.5, 10**6), (10**6, 10**6)])
+def test_block_product_equals_plain_sum(spark, monkeypatch, shape, dense_fill, dense_cells):
+    # no, some and all matrix rows laid out densely
+    monkeypatch.setattr(block_product, "DENSE_FILL", dense_fill)
+    monkeypatch.setattr(block_product, "DENSE_CELLS", dense_cells)
 
     prefs = _prefs(spark, seed=11)
     cooc = co.cooccurrence(prefs)

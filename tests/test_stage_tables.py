@@ -10,7 +10,7 @@ from corater.functions.parsing import delimited_reading
 from corater.operators.text import duplicate_bodies
 from corater.plans import events, lines, snapshots
 from corater.session import checkpoint_root, work_folder
-from corater.sources.files import materialize, read_stage
+from corater.sources.files import materialize, read_stage, version_path, write_lines
 from corater.sources.lines import parse_strict, read_lines
 
 RATINGS = "1::10::5\n1::20::3\n2::10::4\n2::20::1\n2::30::2\n3::20::2\n3::30::5\n3::40::1\n4::50::4\n"
@@ -36,6 +36,39 @@ def test_versions_of_a_stage_table(spark, tmp_path):
     assert read_stage(spark, path).count() == 5
 
 
+def test_old_versions_go_once_a_new_one_is_complete(spark, tmp_path):
+    path = tmp_path / "stage"
+    spark.range(9).write.parquet(version_path(str(path), 1))  # as if from an earlier process
+    for n in range(4):
+        last = materialize(spark.range(n), str(path), keep=2)
+    kept = sorted(f.name for f in path.iterdir())
+    assert len(kept) == 3 and kept[0] == version_path("", 1).strip("/")
+    with pytest.raises(Exception, match="made to fail"):
+        materialize(spark.range(1).select(F.raise_error(F.lit("made to fail")).alias("x")), str(path), keep=1)
+    assert set(kept) <= {f.name for f in path.iterdir()}
+    assert last.count() == 3
+
+
+def test_text_outputs_replace_or_refuse(spark, tmp_path):
+    lines = lambda *texts: spark.createDataFrame([(t,) for t in texts], "line string")
+    path = str(tmp_path / "out")
+    write_lines(lines("a", "b"), path, replace=False)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_lines(lines("c"), path, replace=False)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ["a", "b"]
+    write_lines(lines("c"), path)
+    assert [r.value for r in spark.read.text(path).collect()] == ["c"]
+
+
+def test_own_item_lines_refuse_a_folder_in_use(spark, tmp_path):
+    root, out = feed(tmp_path / "r", spark, [(1, 10, 5), (1, 20, 3), (2, 10, 4)]), str(tmp_path / "out")
+    # rating totals times row sums: item 10 has 2 + 1 rows beside it, item 20 has 2
+    found = sorted(r.line for r in events.tuple_text_lines(spark, root, out).collect())
+    assert found == ["(1,(10,15.0) (20,6.0))", "(2,(10,12.0))"]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        events.tuple_text_lines(spark, root, out)
+
+
 def test_work_folders_differ_by_input_and_not_by_call(spark):
     assert work_folder(spark, "job", "/a") == work_folder(spark, "job", "/a/") != work_folder(spark, "job", "/b")
     assert checkpoint_root(spark) == checkpoint_root(spark)
