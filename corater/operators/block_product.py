@@ -15,6 +15,9 @@ their partial sums merged by a Spark aggregation.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial as partial_call
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUT_SCHEMA = "user_id bigint, item_id bigint, score double, partial boolean"
+BETTER_SCHEMA = "user_id bigint, better bigint, better_unrated bigint"
 # Dense cells and partial products handled per chunk of users.
 CHUNK_CELLS = 16_000_000
 CHUNK_PRODUCTS = 8_000_000
@@ -50,16 +54,6 @@ def _top_per_row(acc: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(keep & valid)
 
 
-def _drop_own_items(acc, users, cols, all_users, all_items, first, last, whole) -> None:
-    """Zero the scores of items a (whole) user of the chunk already prefers."""
-    u = np.minimum(np.searchsorted(users, all_users), len(users) - 1)
-    c = np.minimum(np.searchsorted(cols, all_items), len(cols) - 1)
-    hit = (users[u] == all_users) & (u >= first) & (u < last) & (cols[c] == all_items)
-    rows, cells = u[hit] - first, c[hit]
-    keep = whole[rows]
-    acc[rows[keep], cells[keep]] = 0
-
-
 def _dense_rows(owner: np.ndarray, columns: np.ndarray, counts: np.ndarray, lengths: np.ndarray, n_cols: int):
     """The longest matrix rows as a dense array, and each item's row in it (-1: not among them)."""
     longest = np.argsort(-lengths, kind="stable")[:max(1, DENSE_CELLS // n_cols)]
@@ -82,49 +76,60 @@ def _add_dense(acc: np.ndarray, dense: np.ndarray, user: np.ndarray, row: np.nda
             acc[u] += rating[part] @ dense[row[part]]
 
 
-def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None,
-                 exclude_rated: bool = False) -> pd.DataFrame:
-    """Scores of one grid cell.
+@dataclass
+class Chunk:
+    """Scores of some users for the candidate items of one grid cell."""
+
+    users: np.ndarray
+    items: np.ndarray
+    #: One row per user, one column per item; 0 where there is no score.
+    scores: np.ndarray
+    #: Users whose preferences are spread over several cells, so that these are partial sums.
+    partial: np.ndarray
+    #: The (row, column) places of the items that each user already prefers.
+    own: Callable[[], tuple[np.ndarray, np.ndarray]]
+
+
+def _own_places(users, cols, all_users, all_items) -> tuple[np.ndarray, np.ndarray]:
+    u = np.minimum(np.searchsorted(users, all_users), len(users) - 1)
+    c = np.minimum(np.searchsorted(cols, all_items), len(cols) - 1)
+    hit = (users[u] == all_users) & (cols[c] == all_items)
+    return u[hit], c[hit]
+
+
+def chunks(prefs: pd.DataFrame, rows: pd.DataFrame) -> Iterator[Chunk]:
+    """Scores of one grid cell, a bounded number of users at a time.
 
     ``prefs``: user_id, item_id, rating, splits.  ``rows``: item_id,
     other_item_id, count - the matrix cells of this column block for the items
-    these users rated.  With ``k`` only each whole user's k best are kept;
-    with ``exclude_rated`` a user's own items are not candidates (for users
-    split over several partitions the caller removes them after merging).
+    these users rated.
     """
     if prefs.empty or rows.empty:
-        return _empty()
+        return
     rows = rows.sort_values("item_id", kind="stable")
     row_items = rows["item_id"].to_numpy()
     items, starts = np.unique(row_items, return_index=True)
-    ends = np.append(starts[1:], len(row_items))
+    lengths = np.diff(starts, append=len(row_items))
     cols, col_index = np.unique(rows["other_item_id"].to_numpy(), return_inverse=True)
     counts = rows["count"].to_numpy().astype("float64")
-    lengths = ends - starts
-    dense, dense_row = _dense_rows(np.repeat(np.arange(len(items)), lengths), col_index, counts, lengths, len(cols))
-
-    all_users = prefs["user_id"].to_numpy()
-    all_items = prefs["item_id"].to_numpy()
-    pos = np.searchsorted(items, prefs["item_id"].to_numpy())
-    pos = np.minimum(pos, len(items) - 1)
-    found = items[pos] == prefs["item_id"].to_numpy()
-    prefs = prefs[found]
-    if prefs.empty:
-        return _empty()
-    pos = pos[found]
-    users, user_index = np.unique(prefs["user_id"].to_numpy(), return_inverse=True)
+    n_cols = len(cols)
+    dense, dense_row = _dense_rows(np.repeat(np.arange(len(items)), lengths), col_index, counts, lengths, n_cols)
+
+    all_users, all_items = prefs["user_id"].to_numpy(), prefs["item_id"].to_numpy()
+    pos = np.minimum(np.searchsorted(items, all_items), len(items) - 1)
+    found = items[pos] == all_items
+    if not found.any():
+        return
+    users, user_index = np.unique(all_users[found], return_inverse=True)
     order = np.argsort(user_index, kind="stable")
-    user_index = user_index[order]
-    row_start = starts[pos][order]
-    in_dense = dense_row[pos][order]
-    row_len = np.where(in_dense < 0, lengths[pos][order], 0)
-    rating = prefs["rating"].to_numpy()[order]
-    partial_user = np.zeros(len(users), dtype=bool)
-    partial_user[user_index[prefs["splits"].to_numpy()[order] > 1]] = True
+    user_index, pos = user_index[order], pos[found][order]
+    in_dense = dense_row[pos]
+    row_start, row_len = starts[pos], np.where(in_dense < 0, lengths[pos], 0)
+    rating = prefs["rating"].to_numpy()[found][order]
+    partial = np.zeros(len(users), dtype=bool)
+    partial[user_index[prefs["splits"].to_numpy()[found][order] > 1]] = True
 
-    n_cols = len(cols)
     products_per_user = np.bincount(user_index, weights=row_len, minlength=len(users))
-    out = []
     first = 0
     while first < len(users):
         last, budget = first, 0.0
@@ -143,29 +148,62 @@ def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None,
                           minlength=n_users * n_cols).astype("float64", copy=False).reshape(n_users, n_cols)
         long = lo + np.flatnonzero(in_dense[lo:hi] >= 0)
         _add_dense(acc, dense, user_index[long] - first, in_dense[long], rating[long])
-        whole = ~partial_user[first:last]
+        yield Chunk(users[first:last], cols, acc, partial[first:last],
+                    partial_call(_own_places, users[first:last], cols, all_users, all_items))
+        first = last
+
+
+def block_scores(prefs: pd.DataFrame, rows: pd.DataFrame, k: int | None, exclude_rated: bool = False,
+                 decimals: int | None = None) -> pd.DataFrame:
+    """Scores of one grid cell as rows.
+
+    With ``k`` only each whole user's k best are kept, ranked by the score rounded to ``decimals`` if
+    given; with ``exclude_rated`` a user's own items are not candidates.  Users split over several
+    partitions keep all their partial sums, and the caller does the same after merging them.
+    """
+    out = [_empty()]
+    for chunk in chunks(prefs, rows):
+        acc, whole = chunk.scores, ~chunk.partial
+        if decimals is not None:
+            acc[whole] = np.round(acc[whole], decimals)
         if exclude_rated:
-            _drop_own_items(acc, users, cols, all_users, all_items, first, last, whole)
+            r, c = chunk.own()
+            acc[r[whole[r]], c[whole[r]]] = 0
         if k is None:
             r, c = np.nonzero(acc)
         else:
             r1, c1 = _top_per_row(acc[whole], k) if whole.any() else (np.array([], int), np.array([], int))
-            r1 = np.nonzero(whole)[0][r1]
-            r2, c2 = np.nonzero(acc[~whole]) if (~whole).any() else (np.array([], int), np.array([], int))
-            r2 = np.nonzero(~whole)[0][r2]
-            r, c = np.concatenate([r1, r2]), np.concatenate([c1, c2])
-        out.append(pd.DataFrame({
-            "user_id": users[first:last][r],
-            "item_id": cols[c],
-            "score": acc[r, c],
-            "partial": partial_user[first:last][r],
-        }))
-        first = last
-    return pd.concat(out, ignore_index=True) if out else _empty()
+            r2, c2 = np.nonzero(acc[~whole])
+            r = np.concatenate([np.flatnonzero(whole)[r1], np.flatnonzero(~whole)[r2]])
+            c = np.concatenate([c1, c2])
+        out.append(pd.DataFrame({"user_id": chunk.users[r], "item_id": chunk.items[c], "score": acc[r, c],
+                                 "partial": chunk.partial[r]}))
+    return pd.concat(out[1:] or out, ignore_index=True)
 
 
-def kernel(k: int | None, exclude_rated: bool = False):
+def better_items(prefs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """How many candidates of one grid cell each user would see before a given item.
+
+    ``prefs`` also has ``target_item`` and ``target_score``, the same in all rows of a user.  An item comes
+    before the target if its score is higher, or equal and its id lower.  ``better`` counts all such
+    items, ``better_unrated`` those that the user does not prefer yet.
+    """
+    targets = prefs.drop_duplicates("user_id").sort_values("user_id")
+    out = [pd.DataFrame({c: pd.Series(dtype="int64") for c in ("user_id", "better", "better_unrated")})]
+    for chunk in chunks(prefs, rows):
+        at = np.searchsorted(targets["user_id"].to_numpy(), chunk.users)
+        item, score = (targets[c].to_numpy()[at][:, None] for c in ("target_item", "target_score"))
+        before = (chunk.scores > score) | ((chunk.scores == score) & (chunk.items < item))
+        before &= (chunk.scores != 0) & (chunk.items != item)
+        better = before.sum(axis=1)
+        r, c = chunk.own()
+        own = np.bincount(r, weights=before[r, c], minlength=len(chunk.users)).astype("int64")
+        out.append(pd.DataFrame({"user_id": chunk.users, "better": better, "better_unrated": better - own}))
+    return pd.concat(out[1:] or out, ignore_index=True)
+
+
+def kernel(function: Callable[..., pd.DataFrame], *options):
     """A cogrouped-pandas function for ``applyInPandas`` (keys are ignored)."""
     def run(prefs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        return block_scores(prefs, rows, k, exclude_rated)
+        return function(prefs, rows, *options)
     return run

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corater.sources.files import cut_lineage
+
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Rows whose rating is a number: null and NaN ratings are dropped."""
@@ -101,3 +103,19 @@ def split_user_vectors(vectors: DataFrame) -> DataFrame:
     """One ``user_id, item_id, rating`` row per non-zero vector entry."""
     entries = vectors.select("user_id", F.explode("prefs").alias("p"))
     return drop_zeros(entries.select("user_id", "p.item_id", "p.rating"))
+
+
+def dense_core(prefs: DataFrame, least: int = 5) -> DataFrame:
+    """The largest part of ``prefs`` in which every user and every item has at least ``least`` of them.
+
+    Users and items with fewer are removed in turn until none is left to remove; the result may be empty.
+    """
+    kept = cut_lineage(prefs)
+    before, left = -1, kept.count()
+    while left != before:
+        for key in ("user_id", "item_id"):
+            enough = kept.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= least).select(key)
+            kept = kept.join(enough, key, "left_semi")
+        kept = cut_lineage(kept.select(prefs.columns))
+        before, left = left, kept.count()
+    return kept

@@ -119,14 +119,20 @@ def routed(prefs: DataFrame, cells: DataFrame, budget: int = CELL_OUTPUT_BUDGET)
     return block_join(prefs, blocks, "item_id", "user_id", "jc", splits, output_partitions(prefs.sparkSession, total))
 
 
-def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated: bool,
-                 budget: int) -> DataFrame:
-    """``user_id, item_id, score`` from the block product (every score, or per-user top k)."""
+def _grid(prefs: DataFrame, cooc: DataFrame, kernel, schema: str, budget: int, split_users: bool = True):
+    """Runs a kernel on every grid cell; also whether any user's preferences are spread over several cells.
+
+    ``prefs`` holds ``user_id, item_id, rating`` and what else the kernel needs.  Without ``split_users``
+    the most active users are spread by column blocks only.
+    """
     spark = prefs.sparkSession
-    prefs = prefs.select("user_id", "item_id", "rating")
+    columns = prefs.columns
     cells = cooc.select("item_id", "other_item_id", "count")
     per_user, n_prefs, total, total_cells, max_user = _user_split_plan(prefs, cells)
     parts, blocks, user_bound = grid_shape(spark, n_prefs, total, total_cells, max_user)
+    if not split_users:
+        blocks = max(blocks, math.ceil(max_user / TASK_PRODUCTS))
+        user_bound = max(user_bound, max_user)
     hot = per_user.where(F.col("products") > user_bound).select(
         "user_id", F.ceil(F.col("products") / F.lit(user_bound)).cast("int").alias("splits"))
     copies_bound = min(parts * total_cells, total)
@@ -134,9 +140,7 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
     splits = F.coalesce(F.col("splits"), F.lit(1))
     bucket = F.pmod(F.xxhash64("item_id"), splits)
     tagged = attach_small(prefs, hot, "user_id").select(
-        "user_id", "item_id", "rating", splits.alias("splits"),
-        F.pmod(F.xxhash64("user_id", bucket), F.lit(parts)).cast("int").alias("p"),
-    )
+        *columns, splits.alias("splits"), F.pmod(F.xxhash64("user_id", bucket), F.lit(parts)).cast("int").alias("p"))
     cells = cells.withColumn("jc", F.pmod(F.xxhash64("other_item_id"), F.lit(blocks)).cast("int"))
     left = routed(tagged, cells, budget)
     if parts == 1:
@@ -148,26 +152,31 @@ def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated
         copies = block_join(needed, cells, "item_id", "p", "other_item_id", row_splits,
                             output_partitions(spark, min(copies_bound, total)))
 
-    def dealt(side: DataFrame, *columns: str) -> DataFrame:
+    def dealt(side: DataFrame, *names: str):
         """Each grid cell in a partition of its own, so that no task gets several by chance."""
         # fresh column identities: both sides descend from the same preferences
-        fresh = [F.col(c).alias(c) for c in columns]
+        fresh = [F.col(c).alias(c) for c in names]
         return side.select(*fresh, (F.col("p") * blocks + F.col("jc")).alias("cell")).repartitionById(
-            parts * blocks, F.col("cell"))
-
-    left = dealt(left, "user_id", "item_id", "rating", "splits")
-    copies = dealt(copies, "item_id", "other_item_id", "count")
-    out = (
-        left.groupBy("cell")
-        .cogroup(copies.groupBy("cell"))
-        .applyInPandas(block_product.kernel(k, exclude_rated), block_product.OUT_SCHEMA)
-    )
-    if max_user <= user_bound:
+            parts * blocks, F.col("cell")).groupBy("cell")
+
+    out = dealt(left, *columns, "splits").cogroup(dealt(copies, "item_id", "other_item_id", "count")).applyInPandas(
+        kernel, schema)
+    return out, max_user > user_bound
+
+
+def _grid_scores(prefs: DataFrame, cooc: DataFrame, k: int | None, exclude_rated: bool,
+                 budget: int, decimals: int | None = None) -> DataFrame:
+    """``user_id, item_id, score`` from the block product (every score, or per-user top k)."""
+    prefs = prefs.select("user_id", "item_id", "rating")
+    kernel = block_product.kernel(block_product.block_scores, k, exclude_rated, decimals)
+    out, spread = _grid(prefs, cooc, kernel, block_product.OUT_SCHEMA, budget)
+    if not spread:
         return out.select("user_id", "item_id", "score")
     out = cut_lineage(out)  # read twice: users of one partition, and sums of those that are spread
     whole = out.where(~F.col("partial")).select("user_id", "item_id", "score")
+    score = F.sum("score") if decimals is None else F.round(F.sum("score"), decimals)
     merged = (
-        out.where(F.col("partial")).groupBy("user_id", "item_id").agg(F.sum("score").alias("score"))
+        out.where(F.col("partial")).groupBy("user_id", "item_id").agg(score.alias("score"))
         .where(F.col("score") != 0)
     )
     if exclude_rated:
@@ -187,13 +196,41 @@ def score_items(prefs: DataFrame, cooc: DataFrame, budget: int = CELL_OUTPUT_BUD
 
 
 def top_scores(prefs: DataFrame, cooc: DataFrame, k: int = 2, exclude_rated: bool = False,
-               budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
+               budget: int = CELL_OUTPUT_BUDGET, decimals: int | None = None) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's k best non-zero scores, ties to the lower item.
 
     Each grid cell keeps only its per-user top k, so at most ``k`` rows per user
-    and column block leave the tasks; the final ranking merges those.
+    and column block leave the tasks; the final ranking merges those.  With ``decimals``
+    scores are rounded before they are ranked.
+    """
+    return top_k(_grid_scores(prefs, cooc, k, exclude_rated, budget, decimals), k)
+
+
+def target_cells(targets: DataFrame, prefs: DataFrame, cooc: DataFrame) -> DataFrame:
+    """``user_id, target_item, rating, count``: each user's preferences with their items' cells for one target item.
+
+    ``targets`` has one ``user_id, target_item`` row per user, so no more rows result than there are preferences.
+    """
+    cells = cooc.select("item_id", F.col("other_item_id").alias("target_item"), "count")
+    return (prefs.select("user_id", "item_id", "rating").join(targets.select("user_id", "target_item"), "user_id")
+            .join(cells, ["item_id", "target_item"]).select("user_id", "target_item", "rating", "count"))
+
+
+def target_ranks(targets: DataFrame, prefs: DataFrame, cooc: DataFrame, budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
+    """``user_id, target_item, rank, unrated_rank``: where one item stands in each user's full ranking.
+
+    ``rank`` is its place among all items with a non-zero score, ``unrated_rank`` that among items that the user
+    does not prefer; both are null where the item's own score is 0.  Better items are counted in
+    the grid cells: no ranking is sorted or stored.
     """
-    return top_k(_grid_scores(prefs, cooc, k, exclude_rated, budget), k)
+    scored = cut_lineage(target_cells(targets, prefs, cooc).groupBy("user_id", "target_item").agg(
+        F.sum(F.col("rating") * F.col("count")).alias("target_score")).where("target_score != 0"))
+    asked = cut_lineage(prefs.select("user_id", "item_id", "rating").join(scored, "user_id"))
+    better, _ = _grid(asked, cooc, block_product.kernel(block_product.better_items), block_product.BETTER_SCHEMA, budget,
+                      split_users=False)
+    ahead = better.groupBy("user_id").agg(F.sum("better").alias("better"), F.sum("better_unrated").alias("better_unrated"))
+    return targets.select("user_id", "target_item").join(ahead, "user_id", "left").select(
+        "user_id", "target_item", (F.col("better") + 1).alias("rank"), (F.col("better_unrated") + 1).alias("unrated_rank"))
 
 
 def summed_scores(prefs: DataFrame, cooc: DataFrame) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from corater.functions.formatting import bracket_line, text_lists, tuple_line
 from corater.operators import approx
+from corater.operators.associations import association_rules
 from corater.operators import cooccurrence as co
 from corater.operators import factorization as fz
 from corater.operators import preferences as pf
+from corater.operators.history import totals_before
 from corater.operators.ranking import recommendation_lists, top_k
 from corater.operators.scoring import (
     exclude_rated_items, join_cooccurrence, partial_products, score_items, top_scores, with_titles,
@@ -426,3 +428,26 @@ def recommend_for_new_items(spark: SparkSession, root: str, k: int = 2) -> DataF
     touched = prefs.select("user_id", "item_id")
     cells = touched.join(new, "user_id").groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
     return top_scores(prefs, cut_lineage(cells), k)
+
+
+def core_preferences(spark: SparkSession, root: str, least: int = 5) -> DataFrame:
+    """A dense data set for comparing recommenders: every user and every item left has at least ``least`` preferences."""
+    return pf.dense_core(current_prefs(spark, root), least)
+
+
+def item_association_rules(spark: SparkSession, root: str, percent: int = 2) -> DataFrame:
+    """Users who prefer two items also prefer a third: how often, and how much more than others do."""
+    return association_rules(current_prefs(spark, root), percent)
+
+
+def rating_training_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each non-zero rating with the number and mean of its user's and its item's ratings that had landed before it."""
+    columns = ["event_id", "user_id", "item_id", "rating", "event_time", "ingest_time"]
+    kept = cut_lineage(pf.drop_zeros(pf.usable_ratings(pf.dedupe_events(events(spark, root, columns)))))
+    rows = kept.select("event_id", "user_id", "item_id", "rating", F.unix_micros("event_time").alias("at"))
+    for key, name in (("user_id", "user"), ("item_id", "item")):
+        facts = kept.select(key, F.unix_micros("ingest_time").alias("at"), F.col("rating").alias("value"))
+        known = totals_before(rows, facts, key)
+        mean = F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias(f"{name}_mean")
+        rows = known.select(*rows.columns, F.col("n").cast("long").alias(f"{name}_ratings"), mean)
+    return rows.drop("at")
