@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.components import components
+from corater.llm.components import components, least_reachable
 from corater.llm.tables import join, settle, texts, without
 from corater.llm.wordhash import SPACED, Slice, grams, mix, slices, words
 
@@ -99,18 +99,6 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                                        "regions array<long>, orders array<long>")
 
 
-def least_reachable(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node that the links ``x, y`` lead to."""
-    root, before = np.arange(n), None
-    while before is None or (root != before).any():
-        before = root.copy()
-        least = np.minimum(root[x], root[y])
-        np.minimum.at(root, x, least)
-        np.minimum.at(root, y, least)
-        root = root[root]
-    return root
-
-
 def _neighbours(borders: bool):
     """Links that tie together like neighbours of sorted rows; with ``borders``, also rows of regions that another task may hold."""
     names = ["a", "b", "region", "signature"]

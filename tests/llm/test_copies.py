@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from corater.llm import components, exact, neardup, repeats
-from corater.llm.neardup import least_reachable, linked
+from corater.llm.components import least_reachable
+from corater.llm.neardup import linked
 from corpus_rows import LOWER, docs, frame, nothing, rows
 
 
@@ -78,7 +79,9 @@ def test_pairs_with_a_common_template_are_compared_in_small_groups(spark, monkey
     assert max(groups) < 40
 
 
-def test_links_and_components(spark):
+@pytest.mark.parametrize("piece", [40, 10**6])
+def test_links_and_components(spark, monkeypatch, piece):
+    monkeypatch.setattr(components, "PIECE", piece)  # several pieces, or all links in one
     random = np.random.default_rng(3)
     links = random.integers(0, 300, (200, 2))
     root = least_reachable(300, *links.T)
