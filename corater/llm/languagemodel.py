@@ -6,10 +6,12 @@ smoothing (``SMOOTHING`` more occurrences of everything), and the larger corpus'
 target's, so that the losses differ by content alone.  A document's score is its mean loss under the
 target model less that under the background model: the lower, the more it is like the target.
 
-All words and word pairs count, however rare.  A document of the target is compared with the others
-of it only: its own occurrences are taken off the target's counts, as rare words would otherwise tell
-members of the target from others by themselves.  What occurs in a single document is known from that
-document, so only the counts of the rest are kept in a stage table and joined with the documents.
+All words and word pairs count, however rare.  A document is compared with the others only: its own
+occurrences are taken off both models, as rare words would otherwise tell members of the target from
+others by themselves.  What occurs in a single document therefore adds nothing to its score.
+
+Words come first and pairs in ``PAIR_PARTS`` parts after them.  Each part is a passing table of what every document
+has, from which the counts and then the documents' gains by them are worked out.
 """
 
 from __future__ import annotations
@@ -19,87 +21,49 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.tables import join, settle, texts
+from corater.llm.tables import join, passing, settle, texts
 from corater.llm.wordhash import Slice, mix, slices, words
 
 #: Occurrences that everything has on top of those counted.
 SMOOTHING = 1.0
-#: Rows that a task counts before it passes them on.
-HELD = 1_000_000
-#: The documents' words and pairs are counted and joined in so many parts, one after the other, to need less disk.
-PARTS = 3
+#: Word pairs are counted in so many parts, one after the other, to need less disk.
+PAIR_PARTS = 2
+#: The key under which a document's number of words stands.
+LENGTH = 0
 
 _U = np.uint64
 
 
-def text_grams(part: Slice, share: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, key and count of every different word (odd keys) and word pair (even keys) of each text, for one of ``PARTS`` shares of the keys."""
+def text_grams(part: Slice, pairs: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, key and count of every different word of each text, or of the word pairs of one part, and its number of words."""
     found = words(part)
-    after = np.append(found.hashes[1:], _U(0))
-    after[found.bounds[1:][found.counts > 0] - 1] = 0
-    keys = np.concatenate([found.hashes | _U(1), mix(mix(found.hashes) + after) & ~_U(1)])
-    texts_of = np.tile(found.text_of, 2)
-    own = np.flatnonzero((keys >> _U(1)) % _U(PARTS) == share)
-    keys, texts_of = keys[own], texts_of[own]
-    _, at, n = np.unique(mix(keys + mix(texts_of)), return_index=True, return_counts=True)
-    return texts_of[at], keys[at].view(np.int64), n
-
-
-def _counts(known: DataFrame, share: int) -> DataFrame:
-    """``key, n, n_target, docs`` of one share of the keys."""
-
-    def summed(held):
-        key, where = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-        sums = [np.bincount(where, np.concatenate([h[k] for h in held]), len(key)).astype(np.int64) for k in (1, 2)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, *sums, np.bincount(where, minlength=len(key)))],
-                                          names=["key", "n", "n_target", "docs"])
-
-    def run(batches):
-        held, rows = [], 0
-        for b in batches:
-            target = b.column("target").to_numpy(zero_copy_only=False)
-            for part in slices(b.column("text")):
-                text, key, n = text_grams(part, share)
-                held.append((key, n, n * target[part.first + text]))
-                rows += len(key)
-                if rows > HELD:
-                    yield summed(held)
-                    held, rows = [], 0
-        if held:
-            yield summed(held)
-
-    return (known.select("text", "target").mapInArrow(run, "key long, n long, n_target long, docs long")
-            .groupBy("key").agg(*(F.sum(c).alias(c) for c in ("n", "n_target", "docs"))))
-
-
-def _document_grams(known: DataFrame, share: int) -> DataFrame:
-    """``doc_id, key, own, own_target``: a document's words and pairs of one share of the keys."""
+    keys, text = found.hashes, found.text_of
+    if pairs is not None:
+        after = np.append(keys[1:], _U(0))
+        after[found.bounds[1:][found.counts > 0] - 1] = 0
+        keys = mix(mix(keys) + after)
+        own = np.flatnonzero(keys % _U(PAIR_PARTS) == pairs)
+        keys, text = keys[own], text[own]
+    _, at, n = np.unique(keys + mix(text), return_index=True, return_counts=True)
+    at, n = (x[np.argsort(at)] for x in (at, n))  # text by text, which packs better
+    return text[at], keys[at].view(np.int64), n, found.counts
+
+
+def document_grams(known: DataFrame, pairs: int | None = None) -> DataFrame:
+    """``doc_id, target, key, own``: how often each document has each of its words, or pairs of one part; under :data:`LENGTH` all words."""
     kind = known.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for b in batches:
-            target = b.column("target").to_numpy(zero_copy_only=False)
             for part in slices(b.column("text")):
-                text, key, n = text_grams(part, share)
-                at = part.first + text
+                text, key, own, length = text_grams(part, pairs)
+                at = pa.array(part.first + np.concatenate([np.arange(len(part)), text]))
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("doc_id").take(pa.array(at)), pa.array(key), pa.array(n.astype(np.int32)),
-                     pa.array((n * target[at]).astype(np.int32))], names=["doc_id", "key", "own", "own_target"])
-
-    return known.mapInArrow(run, f"doc_id {kind}, key long, own int, own_target int")
-
-
-def _lengths(known: DataFrame) -> DataFrame:
-    """``doc_id, target, n_words``."""
-    kind = known.schema["doc_id"].dataType.simpleString()
-
-    def run(batches):
-        for b in batches:
-            for part in slices(b.column("text")):
-                yield pa.RecordBatch.from_arrays([*(b.column(c).slice(part.first, len(part)) for c in ("doc_id", "target")),
-                                                  pa.array(words(part).counts)], names=["doc_id", "target", "n_words"])
+                    [b.column("doc_id").take(at), b.column("target").take(at),
+                     pa.array(np.concatenate([np.full(len(part), LENGTH), key])),
+                     pa.array(np.concatenate([length, own]).astype(np.int32))], names=["doc_id", "target", "key", "own"])
 
-    return known.select("doc_id", "target", "text").mapInArrow(run, f"doc_id {kind}, target int, n_words long")
+    return known.select("doc_id", "target", "text").mapInArrow(run, f"doc_id {kind}, target int, key long, own int")
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -111,33 +75,35 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     are those of a uniform guess.
     """
     marked = settle(target.select("doc_id").distinct().withColumn("target", F.lit(1)), "targets")
-    known = settle(join(texts(docs), marked, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0))), "marked-texts")
-    lengths = settle(_lengths(known), "lengths")
-    total, in_target = lengths.agg(F.coalesce(F.sum("n_words"), F.lit(0)),
-                                   F.coalesce(F.sum(F.col("n_words") * F.col("target")), F.lit(0))).first()
-    scale = in_target / max(1, total)  # the background as large as the target
-
-    is_word = F.col("key").bitwiseAND(F.lit(1)) == 1
-    shared, vocabulary = [], 0
-    for share in range(PARTS):
-        # words of a single document are kept to count the vocabulary
-        counted = _counts(known, share).withColumn("alone", F.col("docs") == 1)
-        kept = settle(counted.where(~F.col("alone") | is_word).select("key", "n", "n_target", "alone"), "counts")
-        vocabulary += kept.where(is_word).count()
-        shared.append(kept.where("not alone").drop("alone"))
-
-    def gain(count: Column) -> Column:
-        """What known occurrences take off the loss; a word is also what its next word depends on."""
-        count = count / SMOOTHING
-        return F.col("own") * (F.log1p(count) - F.when(is_word, F.log1p(count / (vocabulary + 1))).otherwise(0.0))
-
-    gains = None
-    for share, counts in enumerate(shared):
-        rows = join(_document_grams(known, share), counts, "key", "left").select(
-            "doc_id", gain(F.coalesce("n_target", "own_target") - F.col("own_target")).alias("target_gain"),
-            gain(F.coalesce("n", "own") * scale).alias("background_gain"))
-        part = settle(rows.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in rows.columns[1:])), "gains")
-        gains = part if gains is None else gains.unionByName(part)
+    known = join(texts(docs), marked, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(0)))
+    gains, lengths, vocabulary = None, None, 0
+    for pairs in (None, *range(PAIR_PARTS)):
+        with passing(document_grams(known, pairs), "grams") as stored:
+            if pairs is None:
+                lengths = settle(stored.where(F.col("key") == LENGTH).select("doc_id", "target", F.col("own").cast("long").alias("n_words")),
+                                 "lengths")
+                total, in_target = lengths.agg(F.coalesce(F.sum("n_words"), F.lit(0)),
+                                               F.coalesce(F.sum(F.col("n_words") * F.col("target")), F.lit(0))).first()
+                scale = in_target / max(1, total)  # the background as large as the target
+            grams = stored.where(F.col("key") != LENGTH)
+            counts = grams.groupBy("key").agg(F.sum("own").alias("n"), F.sum(F.col("own") * F.col("target")).alias("n_target"),
+                                              F.count("*").alias("docs"))
+            if pairs is None:
+                counts = settle(counts, "words")
+                vocabulary = counts.count()
+            shared = settle(counts.where("docs > 1").drop("docs"), "counts")
+
+            def gain(count: Column) -> Column:
+                """What known occurrences take off the loss; a word is also what its next word depends on."""
+                count = count / SMOOTHING
+                return F.col("own") * (F.log1p(count) - (F.log1p(count / (vocabulary + 1)) if pairs is None else 0.0))
+
+            # one row for each key: no partition of the counts can be much larger than the others
+            rows = grams.join(shared.hint("shuffle_hash"), "key").select(
+                "doc_id", gain(F.col("n_target") - F.col("own") * F.col("target")).alias("target_gain"),
+                gain((F.col("n") - F.col("own")) * scale).alias("background_gain"))
+            part = settle(rows.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in rows.columns[1:])), "gains")
+            gains = part if gains is None else gains.unionByName(part)
     gains = settle(gains.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in gains.columns[1:])), "all-gains")
 
     def loss(size: Column, gain: str) -> Column:
@@ -146,5 +112,5 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     return join(lengths, gains, "doc_id", "left").select(
         "doc_id", "n_words", loss(in_target - F.col("n_words") * F.col("target"), "target_gain").alias("target_loss"),
-        loss(F.lit(total * scale), "background_gain").alias("background_loss"),
+        loss((total - F.col("n_words")) * scale, "background_gain").alias("background_loss"),
     ).withColumn("score", F.col("target_loss") - F.col("background_loss"))

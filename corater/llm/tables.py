@@ -6,6 +6,8 @@ A stage table is a restart point: it outlives lost executors and is read back co
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +22,35 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
+def _write(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def settle(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet stage table and continue from the stored rows.
 
     Once the table is written, nothing needs the shuffles that led to it, so Spark removes their files.
     """
+    return _write(df, new_folder(df.sparkSession, name))
+
+
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`settle`, for a ``with`` block at whose end the table is removed again."""
     spark = df.sparkSession
-    path, before = new_folder(spark, name), spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    folder = new_folder(spark, name)
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        yield _write(df, folder)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:

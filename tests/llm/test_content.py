@@ -96,7 +96,7 @@ def test_likeness_is_that_of_a_direct_count(spark, docs, rows):
             continue
         for loss, count, total in (
                 (r.target_loss, lambda g: inside[g] - own[g] * (r.doc_id in chosen), sum(len(split[i]) for i in chosen if i != r.doc_id)),
-                (r.background_loss, lambda g: scale * every[g], scale * sum(map(len, split.values())))):
+                (r.background_loss, lambda g: scale * (every[g] - own[g]), scale * (sum(map(len, split.values())) - len(w)))):
             single = sum(math.log((total + more * size) / (count(x) + more)) for x in w)
             pair = sum(math.log((count(x) + more * (size + 1)) / (count((x, y)) + more)) for x, y in zip(w, [*w[1:], None]))
             assert loss == pytest.approx((single + pair) / 2 / len(w))
