@@ -65,6 +65,16 @@ def _both_orders(half: DataFrame) -> DataFrame:
     return half.select(F.explode(cells).alias("cell"), "count").select("cell.item_id", "cell.other_item_id", "count")
 
 
+def pairs_with(rows: DataFrame, others: DataFrame, budget: int = CELL_OUTPUT_BUDGET) -> DataFrame:
+    """``user_id, item_id, other_item_id``: each item of a user in ``rows`` with each of theirs in ``others``.
+
+    ``others`` has ``user_id, other_item_id`` and is a part of ``rows``; very active users are spread over several tasks.
+    """
+    rows = rows.select("user_id", "item_id")
+    splits, total_pairs = _user_split_plan(rows, budget)
+    return block_join(rows, others, "user_id", "item_id", "other_item_id", splits, output_partitions(rows.sparkSession, total_pairs))
+
+
 def cooccurrence(prefs: DataFrame) -> DataFrame:
     """``item_id, other_item_id, count``: users preferring both items, diagonal included.
 

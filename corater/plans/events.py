@@ -425,8 +425,7 @@ def recommend_for_new_items(spark: SparkSession, root: str, k: int = 2) -> DataF
     prefs = cut_lineage(current_prefs(spark, root))
     known = read_table(spark, root, "cooc_snapshot", ["item_id"]).distinct()
     new = cut_lineage(prefs.join(known, "item_id", "left_anti").select("user_id", F.col("item_id").alias("other_item_id")))
-    touched = prefs.select("user_id", "item_id")
-    cells = touched.join(new, "user_id").groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
+    cells = co.pairs_with(prefs, new).groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("count"))
     return top_scores(prefs, cut_lineage(cells), k)
 
 

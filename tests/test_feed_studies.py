@@ -9,6 +9,7 @@ from fractions import Fraction
 
 import pytest
 
+from corater.operators.cooccurrence import pairs_with
 from corater.plans import evaluation, events, reviews, snapshots
 
 START = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
@@ -100,6 +101,20 @@ def test_changes_after_new_ratings(spark, feed):
     assert {tuple(r) for r in snapshots.refresh_recommendations(spark, feed[0]).collect()} == want
 
 
+def test_best_new_items(spark, feed):
+    known = [1, 2, 3, 5, 8]
+    spark.createDataFrame([(i, [], START) for i in known], "item_id long, neighbors array<struct<other_item_id: long, count: long>>, "
+                          "built_at timestamp").write.mode("overwrite").parquet(f"{feed[0]}/cooc_snapshot.parquet")
+    by_user, _ = scores({k: r for k, (_, r) in latest(feed[1]).items() if r != 0})
+    want = {(u, rank, j, float(s[j])) for u, s in by_user.items()
+            for rank, j in enumerate(sorted((j for j in s if j not in known), key=lambda j: (-s[j], j))[:2], 1)}
+    assert {tuple(r) for r in events.recommend_for_new_items(spark, feed[0]).collect()} == want
+    prefs = events.current_prefs(spark, feed[0]).select("user_id", "item_id")
+    others = prefs.where("item_id > 3").withColumnRenamed("item_id", "other_item_id")
+    pairs = lambda df: sorted(map(tuple, df.select("user_id", "item_id", "other_item_id").collect()))
+    assert pairs(pairs_with(prefs, others, budget=9)) == pairs(prefs.join(others, "user_id"))
+
+
 def test_what_was_known_when_rating(spark, feed):
     kept = [e for e in feed[1] if e[3] != 0]
     found = {r.event_id: tuple(r)[1:] for r in events.rating_training_features(spark, feed[0]).collect()}
