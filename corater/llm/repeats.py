@@ -8,7 +8,9 @@ documents.  Comparing all strings would shuffle the corpus many times over, so t
 2. A run of strings that share their part repeats as a whole if its bytes occur more than once.
 3. Only runs whose part also occurs with other bytes around it are taken apart, one run for all that
    have equal bytes.  Their strings are first compared in bands of neighbours, by the bytes that all
-   strings of a band have in common; those of bands that occur more than once are hashed and counted.
+   strings of a band have in common.  Bands that occur more than once are put next to each other in
+   blocks, and the order of a block's suffixes brings equal strings together.  One of each kind is
+   then hashed and counted over all blocks.
 
 All counts are grouped by hash, with partial sums first, so a passage that a third of all documents
 share is as cheap as a rare one, and of equal documents only one is taken apart.
@@ -23,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.llm.suffixorder import suffix_order
 from corater.llm.tables import join, settle, texts
 from corater.llm.wordhash import Slice, prefix_sums, range_hashes, slices
 
 LENGTH, GRAM = 200, 64
 #: Bands into which the strings around one part fall.
 BANDS = 4
+#: Bands whose suffixes are ordered at once.
+BLOCK = 2000
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _U = np.uint64
 
@@ -81,14 +86,19 @@ def _within(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) - np.repeat(before - starts, sizes)
 
 
+def _band_step(length: int, gram: int) -> int:
+    """Most strings that one band has; all of them share ``length - step + 1`` bytes."""
+    return -(-(length - gram + 1) // BANDS)
+
+
 def _bands(docs: DataFrame, length: int, gram: int) -> DataFrame:
     """The strings of ``runs`` (first and last start, place of the part) in bands of neighbours.
 
-    ``common``: hash of the bytes that all strings of such a band have; ``doc_id``, ``first``: the first
-    string; ``body``: the bytes of all of them.  Equal strings are in bands with equal ``common``.
+    ``common``: hash of bytes that all strings of such a band have; ``doc_id``, ``first``: the first
+    string; ``around``: the bytes of all of them but the common ones; ``ahead``: how many of these come first.
     """
-    spare = length - gram
-    step = -(-(spare + 1) // BANDS)
+    step = _band_step(length, gram)
+    shared = length - step + 1
 
     def run(batches):
         for b in batches:
@@ -97,40 +107,77 @@ def _bands(docs: DataFrame, length: int, gram: int) -> DataFrame:
                 runs = b.column("runs").slice(part.first, len(part))
                 text = np.repeat(np.arange(len(part)), runs.value_lengths().to_numpy())
                 first, last, place = (runs.flatten().field(k).to_numpy() + part.offsets[text] for k in ("first", "last", "place"))
-                for ahead in range(0, spare + 1, step):  # bytes before the part that all strings of the band have
-                    low, high = np.maximum(first, place - ahead - step + 1), np.minimum(last, place - ahead)
+                for before in range(0, length - gram + 1, step):
+                    low, high = np.maximum(first, place - before - step + 1), np.minimum(last, place - before)
                     own = low <= high
-                    low, size, at = low[own], (high - low)[own] + length, place[own]
-                    common = range_hashes(prefix, at - ahead, at + gram + max(0, spare - ahead - step + 1))
-                    ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
-                    body = pa.Array.from_buffers(pa.binary(), len(low), [None, pa.py_buffer(ends), pa.py_buffer(part.data[_within(low, size)])])
+                    low, high, at = low[own], high[own], place[own] - before
+                    common = range_hashes(prefix, at, at + shared)
+                    pieces = np.stack([at - low, high + length - at - shared], axis=1).ravel()
+                    ends = np.concatenate([[0], np.cumsum(pieces)[1::2]]).astype(np.int32)
+                    around = part.data[_within(np.stack([low, at + shared], axis=1).ravel(), pieces)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(common.view(np.int64)), b.column("doc_id").take(pa.array(text[own] + part.first)),
-                         pa.array((low - part.offsets[text[own]]).astype(np.int32)), body],
-                        names=["common", "doc_id", "first", "body"])
+                         pa.array((low - part.offsets[text[own]]).astype(np.int32)), pa.array((at - low).astype(np.int32)),
+                         pa.Array.from_buffers(pa.binary(), len(low), [None, pa.py_buffer(ends), pa.py_buffer(around)])],
+                        names=["common", "doc_id", "first", "ahead", "around"])
+
+    return docs.select("doc_id", "text", "runs").mapInArrow(run, "common long, doc_id long, first int, ahead int, around binary")
 
-    return docs.select("doc_id", "text", "runs").mapInArrow(run, "common long, doc_id long, first int, body binary")
 
+def equal_strings(symbols: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All strings of ``length`` symbols inside texts that stand next to each other (``ends``), equal ones together.
 
-def _strings(bands: DataFrame, length: int) -> DataFrame:
-    """``hash, doc_id, start`` of all strings of ``bands``."""
+    Returns their starts in the order of the suffixes there, and the places in it where another string
+    begins.  Symbols are integers from 1.
+    """
+    at = np.arange(len(symbols))
+    text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    apart = np.zeros(len(symbols) + len(ends), np.int64)  # a zero ends each text
+    apart[at + text] = symbols
+    start = np.full(len(apart), -1)
+    start[at + text] = np.where(at + length <= ends[text], at, -1)
+    start = start[suffix_order(apart)]
+    start = start[start >= 0]
+    new = np.ones(len(start), bool)
+    if len(start) > 1:
+        string = np.lib.stride_tricks.sliding_window_view(symbols, length)
+        for k in range(1, len(start), 10_000):
+            own = start[k:k + 10_000]
+            new[k:k + 10_000] = (string[own] != string[start[k - 1:k - 1 + len(own)]]).any(axis=1)
+    return start, np.flatnonzero(new)
+
+
+def _strings(bands: DataFrame, length: int, gram: int) -> DataFrame:
+    """``hash, n, places`` (``doc_id, first``) of the strings of ``bands``, equal ones of one block in one row.
+
+    The common bytes of a band count as one symbol.
+    """
+    width = _band_step(length, gram)
 
     def run(batches):
         for b in batches:
-            for at in range(0, len(b), 4000):
-                part = b.slice(at, 4000)
-                body = part.column("body")
-                ends = np.frombuffer(body.buffers()[1], np.int32)[body.offset:body.offset + len(body) + 1].astype(np.int64)
-                prefix = prefix_sums(_BYTES[np.frombuffer(body.buffers()[2], np.uint8)[ends[0]:ends[-1]]])
-                many = np.diff(ends) - length + 1
-                start = _within(ends[:-1] - ends[0], many)
+            for at in range(0, len(b), BLOCK):
+                part = b.slice(at, BLOCK)
+                common, first, ahead = (part.column(c).to_numpy() for c in ("common", "first", "ahead"))
+                around = part.column("around")
+                ends = np.frombuffer(around.buffers()[1], np.int32)[around.offset:around.offset + len(part) + 1].astype(np.int64)
+                data, ends = np.frombuffer(around.buffers()[2], np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+                where = ends[:-1] + ahead
+                symbols = np.insert(data.astype(np.int64) + 1, where, 257 + np.unique(common, return_inverse=True)[1])
+                prefix = prefix_sums(np.insert(_BYTES[data], where, common.view(np.uint64)))
+                ends += np.arange(len(ends))
+                start, new = equal_strings(symbols, ends[1:], width)
+                row = np.searchsorted(ends, start, side="right") - 1
+                places = pa.StructArray.from_arrays(
+                    [part.column("doc_id").take(pa.array(row)), pa.array((first[row] + start - ends[row]).astype(np.int32))],
+                    names=["doc_id", "first"])
+                bounds = np.append(new, len(start))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range_hashes(prefix, start, start + length).view(np.int64)),
-                     part.column("doc_id").take(pa.array(np.repeat(np.arange(len(part)), many))),
-                     pa.array(_within(part.column("first").to_numpy(), many).astype(np.int32))],
-                    names=["hash", "doc_id", "start"])
+                    [pa.array(range_hashes(prefix, start[new], start[new] + width).view(np.int64)), pa.array(np.diff(bounds)),
+                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), places)], names=["hash", "n", "places"])
 
-    return bands.select("doc_id", "first", "body").mapInArrow(run, "hash long, doc_id long, start int")
+    return bands.select("common", "doc_id", "first", "ahead", "around").mapInArrow(
+        run, "hash long, n long, places array<struct<doc_id: long, first: int>>")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
@@ -154,9 +201,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                    "runs-by-document")
     bands = settle(_bands(join(own, apart, "doc_id"), length, gram), "bands")
     shared = settle(bands.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common"), "shared-bands")
-    strings = settle(_strings(join(bands, shared, "common"), length), "strings")
-    repeated = settle(strings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-strings")
-    single = join(strings, repeated, "hash").select("doc_id", F.col("start").alias("first"), F.col("start").alias("last"))
+    strings = settle(_strings(join(bands, shared, "common"), length, gram), "strings")
+    repeated = settle(strings.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash"), "repeated-strings")
+    single = join(strings, repeated, "hash").select(F.explode("places").alias("at")).select(
+        "at.doc_id", "at.first", F.col("at.first").alias("last"))
     copied = join(mixed, settle(kinds.where("n > 1").select("gram", "run"), "repeated-runs"), ["gram", "run"])
     whole = found.where("not mixed").select("doc_id", "first", "last").unionByName(copied.select("doc_id", "first", "last"))
     marks = (single.unionByName(whole).groupBy("doc_id")
