@@ -56,7 +56,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
                         piece = all_ids[start:start + width]
                         rows.append((i, k, start // 4, len(piece) // 4, zlib.crc32(piece)))
                         if with_ids:
-                            ids.append(np.frombuffer(piece, "<u4").astype("<u2").tobytes())
+                            wide = np.frombuffer(piece, "<u4")
+                            if wide.max() > 0xFFFF:
+                                raise ValueError(f"token id {wide.max()} does not fit into 16 bits")
+                            ids.append(wide.astype("<u2").tobytes())
                 at_row, *columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
                 out = [part.column("doc_id").take(pa.array(at_row)), pa.array(columns[0].astype(np.int32)),
                        *(pa.array(c) for c in columns[1:])]

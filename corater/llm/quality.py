@@ -142,8 +142,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
     """Quality of every document from its text, its site (``host``) and the site's section (``path``).
 
     ``labels`` has ``doc_id, good``.  One row per document: ``doc_id, evidence`` (text alone),
-    ``host_quality, path_quality`` (posterior means), ``quality`` (0 to 1) and ``kept`` (``quality`` is
-    at least ``least``).  Null hosts and sections form groups of their own; null texts are empty ones.
+    ``host_quality, path_quality`` (posterior means of the other documents there), ``quality`` (0 to 1)
+    and ``kept`` (``quality`` is at least ``least``).  Null hosts and sections form groups of their own;
+    null texts are empty ones.  An empty table gives no rows.
     """
     scored = docs.select(
         "doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
@@ -153,16 +154,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, host: str = "source", pat
     hosts = sections.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("s").alias("host_s"))
     r = hosts.agg(F.sum("host_s"), F.sum("host_n")).first()
     overall = float(np.clip((r[0] or 0) / (r[1] or 1), 1e-3, 1 - 1e-3))
-    worth = _strength(hosts, "host_s", "host_n", F.lit(overall))
-    hosts = hosts.withColumn("host_quality", (F.col("host_s") + worth * overall) / (F.col("host_n") + worth))
+    host_worth = _strength(hosts, "host_s", "host_n", F.lit(overall))
+    hosts = hosts.withColumn("host_quality", (F.col("host_s") + host_worth * overall) / (F.col("host_n") + host_worth))
     priors = settle(sections.join(hosts, "host"), "site-priors")
-    worth = _strength(priors, "s", "n", F.col("host_quality"))
-    priors = settle(priors.select("host", "path", "host_quality", (
-        (F.col("s") + worth * F.col("host_quality")) / (F.col("n") + worth)).alias("path_quality")), "priors")
+    path_worth = _strength(priors, "s", "n", F.col("host_quality"))
+    # a document's own evidence counts once: its prior is made from the others
+    others = lambda total, n, worth, above: (F.col(total) - F.col("evidence") + worth * above) / (F.col(n) - 1 + worth)
     odds = lambda p: p / (1 - p)
     bounded = lambda c: F.least(F.greatest(F.col(c), F.lit(1e-6)), F.lit(1 - 1e-6))
     joint = odds(bounded("evidence")) * odds(bounded("path_quality")) / odds(overall)
-    return scored.join(priors, ["host", "path"]).select(
+    return scored.join(priors.drop("host_quality"), ["host", "path"]).withColumn(
+        "host_quality", others("host_s", "host_n", host_worth, overall)).withColumn(
+        "path_quality", others("s", "n", path_worth, F.col("host_quality"))).select(
         "doc_id", "evidence", "host_quality", "path_quality", (joint / (1 + joint)).alias("quality")
     ).withColumn("kept", F.col("quality") >= least)
 

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 FILE = "word_bpe_49k.json"
 END = b"\xff"
-#: Parts whose ids a worker keeps; beyond it starts afresh.
-KEPT = 1_500_000
+#: Parts whose ids a worker keeps, and bytes of their letters and ids; beyond either it starts afresh.
+KEPT, KEPT_BYTES = 1_500_000, 64 << 20
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: ``str.split`` takes these for white space, the vocabulary's patterns do not.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -45,6 +45,7 @@ class WordTokens(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.held = 0
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
@@ -67,9 +68,14 @@ class WordTokens(dict):
             ids = [i for p in _SPLIT.findall(part.lower()) for i in self.merge(p.encode() + END)]
         else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        if len(self) >= KEPT:
+        found = np.array(ids, dtype="<u4").tobytes()
+        size = 4 * len(part) + len(found)
+        if len(self) >= KEPT or self.held + size > KEPT_BYTES:
             self.clear()
-        self[part] = found = np.array(ids, dtype="<u4").tobytes()
+            self.held = 0
+        if size <= KEPT_BYTES // 1000:  # a long part hardly comes again
+            self[part] = found
+            self.held += size
         return found
 
     def encode(self, text: str) -> bytes:

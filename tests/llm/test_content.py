@@ -53,7 +53,7 @@ def test_quality_of_documents_that_were_not_labelled(spark, nothing):
 def test_sparse_sites_are_drawn_to_their_surroundings(spark):
     junk = lambda seed: made_up(A, 1, seed)[0].upper().replace(" ", "!! ")
     rows = [(i, made_up(A, 1, i)[0] if i % 2 else junk(i), "xa", "good" if i % 2 else "bad") for i in range(200)]
-    rows += [(500, made_up(A, 1, 500)[0], "xb", "bad"), (501, made_up(A, 1, 500)[0], "xb", "good")]
+    rows += [(i, made_up(A, 1, i // 2)[0], "xb", "good" if i % 2 else "bad") for i in range(500, 504)]
     labels = spark.createDataFrame([(i, i % 2 == 1) for i in range(150)], "doc_id long, good boolean")
     found = {r.doc_id: r for r in quality_scores(frame(spark, rows), labels).collect()}
     assert found[0].host_quality < 0.3 < 0.7 < found[1].host_quality

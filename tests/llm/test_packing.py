@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from corater.llm.packedfiles import best_fit_decreasing, packed_rows, write_packed_rows
 from corater.llm.packing import fullest, minimum_slack, pack_documents
-from corater.llm.wordtokens import default_file
+from corater.llm.wordtokens import WordTokens, default_file
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +77,18 @@ def test_token_rows_read_back(docs, ids, tmp_path):
 
 def test_empty_tables(nothing):
     assert pack_documents(nothing).count() == packed_rows(nothing).count() == 0
+
+
+def test_ids_beyond_sixteen_bits_are_refused(docs, monkeypatch):
+    monkeypatch.setattr("corater.llm.packing.END_ID", 1 << 16)
+    with pytest.raises(Exception, match="does not fit into 16 bits"):
+        packed_rows(docs).count()
+
+
+def test_kept_parts_are_bounded_by_bytes(monkeypatch):
+    monkeypatch.setattr("corater.llm.wordtokens.KEPT_BYTES", 100_000)
+    words = WordTokens(default_file())
+    whole = Tokenizer.from_file(default_file())
+    for text in ("語" * 5000, *(f"part{i} word{i}" for i in range(3000))):
+        assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert sum(4 * len(part) + len(ids) for part, ids in words.items()) == words.held <= 100_000
