@@ -22,6 +22,8 @@ from corater.llm.wordhash import Slice, hash_text, slices, words
 WINDOW = 13
 #: Bytes of text in a segment of the index.
 SEGMENT_BYTES = 4 << 20
+#: Segments in a file of the stored index, which a task decodes at once.
+SEGMENTS_PER_FILE = 8
 #: Largest benchmark, in bytes of text, that is sent to every task.
 BENCHMARK_BYTES = 256 << 20
 
@@ -170,7 +172,7 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: i
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = 5) -> DataFrame:
     """:func:`search` over all of ``docs`` with ``contaminated``: at least ``percent`` in a hundred words are hit."""
-    found = search(settle(build_index(docs), "postings"), benchmark, window)
+    found = search(settle(build_index(docs), "postings", SEGMENTS_PER_FILE), benchmark, window)
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
 
 

@@ -13,32 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.session import checkpoint_root
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
+from corater.sources.files import write_rows
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A never-used path under ``spark.checkpoint.dir`` (Spark creates it when it writes)."""
     return f"{checkpoint_root(spark).rstrip('/')}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` as a Parquet stage table and continue from the stored rows.
 
-    Once the table is written, nothing needs the shuffles that led to it, so Spark removes their files.
+    ``rows_per_file`` bounds the memory for tables whose rows are megabytes large.
     """
-    return _write(df, new_folder(df.sparkSession, name))
+    return write_rows(df, new_folder(df.sparkSession, name), rows_per_file)
 
 
 @contextmanager
@@ -47,7 +34,7 @@ def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
     spark = df.sparkSession
     folder = new_folder(spark, name)
     try:
-        yield _write(df, folder)
+        yield write_rows(df, folder)
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

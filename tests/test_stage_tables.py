@@ -10,7 +10,7 @@ from corater.functions.parsing import delimited_reading
 from corater.operators.text import duplicate_bodies
 from corater.plans import events, lines, snapshots
 from corater.session import checkpoint_root, work_folder
-from corater.sources.files import materialize, read_stage, version_path, write_lines
+from corater.sources.files import materialize, read_stage, version_path, write_lines, write_rows
 from corater.sources.lines import parse_strict, read_lines
 
 RATINGS = "1::10::5\n1::20::3\n2::10::4\n2::20::1\n2::30::2\n3::20::2\n3::30::5\n3::40::1\n4::50::4\n"
@@ -145,3 +145,9 @@ def test_duplicate_bodies(spark):
     rows = [(1, "a b"), (2, " A B "), (3, "a b"), (4, None), (5, " "), (6, ""), (7, "c")]
     found = duplicate_bodies(spark.createDataFrame(rows, "review_id long, body string"))
     assert {r.review_id: r.dup_of for r in found.collect()} == {1: 2, 2: 1, 3: 1, 4: None, 5: None, 6: None, 7: None}
+
+
+def test_tables_of_large_rows_are_cut_into_small_files(spark, tmp_path):
+    stored = write_rows(spark.range(0, 50, 1, 1), str(tmp_path / "large"), rows_per_file=8)
+    per_file = [r[1] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 50 and max(per_file) == 8
