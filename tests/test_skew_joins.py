@@ -109,3 +109,28 @@ def test_block_product_equals_plain_sum(spark, monkeypatch, shape, dense_fill, d
     assert got_top == rows_of(top_k(scoring.summed_scores(prefs, cooc), 3))
     excluded = scoring.exclude_rated_items(scoring.summed_scores(prefs, cooc), prefs)
     assert rows_of(scoring.top_scores(prefs, cooc, 2, exclude_rated=True, budget=8)) == rows_of(top_k(excluded, 2))
+
+
+@pytest.mark.parametrize("exclude", [False, True])
+def test_columns_scored_for_some_users_only_lose_no_recommendation(spark, monkeypatch, exclude):
+    monkeypatch.setattr(scoring, "ONE_GO_CELLS", 0)
+    rows = rows_of(_prefs(spark, seed=5)) + [(200, 500, 1.0), (201, 7, -1.0), (202, 7, 5.0), (202, 8, -6.0)]
+    prefs = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    cooc = co.cooccurrence(prefs)
+    scores = scoring.summed_scores(prefs, cooc)
+    want = rows_of(top_k(scoring.exclude_rated_items(scores, prefs) if exclude else scores, 2))
+    assert rows_of(scoring.top_scores(prefs, cooc, 2, exclude, head=3)) == want
+
+
+def test_users_are_settled_only_below_what_other_columns_can_reach(spark):
+    prefs = spark.createDataFrame([(u, 1, 2.0) for u in (1, 2, 3)], "user_id bigint, item_id bigint, rating double")
+    cells = spark.createDataFrame([(1, 5, 3), (1, 6, 2)], "item_id bigint, other_item_id bigint, count bigint")
+    # item 5 scores 6 for everybody: an equal score may still lose to a lower item id
+    least = spark.createDataFrame([(1, 5.0), (2, 6.0), (3, 7.0)], "user_id bigint, score double")
+    assert rows_of(scoring.settled_users(least, prefs, cells)) == [(3,)]
+
+
+def test_preferences_are_not_copied_more_often_than_the_matrix_has_cells(spark):
+    prefs, cells = 1_000_000, 40_000_000
+    parts, blocks, _ = scoring.grid_shape(spark, prefs, 40_000_000_000, cells, 30_000_000)
+    assert parts * blocks * prefs <= max(cells, prefs * spark.sparkContext.defaultParallelism)
