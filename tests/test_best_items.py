@@ -42,6 +42,7 @@ class Ranked(Exception):
 # Jobs whose users' best items are found without counting the whole matrix.
 JOBS = [
     snapshots.refresh_recommendations,
+    lines.recommend_from_delimited_lines,
 ]
 
 
