@@ -43,6 +43,7 @@ class Ranked(Exception):
 JOBS = [
     snapshots.refresh_recommendations,
     lines.recommend_from_delimited_lines,
+    lines.recommend_from_lines,
 ]
 
 
