@@ -44,6 +44,7 @@ JOBS = [
     snapshots.refresh_recommendations,
     lines.recommend_from_delimited_lines,
     lines.recommend_from_lines,
+    lines.recommend_from_text_files,
 ]
 
 
