@@ -45,6 +45,7 @@ JOBS = [
     lines.recommend_from_delimited_lines,
     lines.recommend_from_lines,
     lines.recommend_from_text_files,
+    events.bracket_text_lines,
 ]
 
 
