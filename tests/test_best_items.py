@@ -46,6 +46,7 @@ JOBS = [
     lines.recommend_from_lines,
     lines.recommend_from_text_files,
     events.bracket_text_lines,
+    events.explain_recommendations,
 ]
 
 
