@@ -47,6 +47,7 @@ JOBS = [
     lines.recommend_from_text_files,
     events.bracket_text_lines,
     events.explain_recommendations,
+    events.recommend_capped_users,
 ]
 
 
