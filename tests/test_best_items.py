@@ -48,6 +48,7 @@ JOBS = [
     events.bracket_text_lines,
     events.explain_recommendations,
     events.recommend_capped_users,
+    events.recommend_from_events,
 ]
 
 
