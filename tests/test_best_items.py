@@ -49,6 +49,7 @@ JOBS = [
     events.explain_recommendations,
     events.recommend_capped_users,
     events.recommend_from_events,
+    lines.recommend_from_ingested_lines,
 ]
 
 
