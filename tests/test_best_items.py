@@ -50,6 +50,7 @@ JOBS = [
     events.recommend_capped_users,
     events.recommend_from_events,
     lines.recommend_from_ingested_lines,
+    events.recommend_excluding_rated,
 ]
 
 
