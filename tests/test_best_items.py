@@ -51,6 +51,7 @@ JOBS = [
     events.recommend_from_events,
     lines.recommend_from_ingested_lines,
     events.recommend_excluding_rated,
+    events.recommend_with_titles,
 ]
 
 
