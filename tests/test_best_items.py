@@ -52,6 +52,7 @@ JOBS = [
     lines.recommend_from_ingested_lines,
     events.recommend_excluding_rated,
     events.recommend_with_titles,
+    events.recommendation_lists_job,
 ]
 
 
