@@ -28,6 +28,16 @@ def test_best_items_need_only_some_columns_of_the_matrix(spark, monkeypatch, exc
     assert len(made) == 3 and sum(cells.count() for cells in made) <= cooc.count()
 
 
+def test_only_candidates_are_ranked(spark, monkeypatch):
+    monkeypatch.setattr(bi, "WHOLE_PAIRS", 0)
+    monkeypatch.setattr(bi.column_blocks, "__defaults__", ((3, 12),))
+    prefs = _prefs(spark, seed=5)
+    among = prefs.select("item_id").distinct().where("item_id % 3 = 1")
+    scores = scoring.summed_scores(prefs, co.cooccurrence(prefs)).where("item_id % 3 = 1")
+    assert rows_of(bi.best_items(prefs, 2, among=among)) == rows_of(top_k(scores, 2))
+    assert bi.best_items(prefs, 2, among=among.where("false")).isEmpty()
+
+
 def test_columns_are_dealt_by_number_of_raters(spark):
     raters = spark.createDataFrame([(1, 9), (2, 7), (3, 7), (4, 2), (5, 1), (6, 1)], "item_id bigint, raters bigint")
     assert bi.column_blocks(raters, (2, 4)) == [7, 2, 1]
@@ -53,12 +63,13 @@ JOBS = [
     events.recommend_excluding_rated,
     events.recommend_with_titles,
     events.recommendation_lists_job,
+    events.recommend_for_new_items,
 ]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_jobs_rank_by_the_columns_that_matter(spark, tiny, tmp_path, monkeypatch, job):
-    def ranked(*_):
+    def ranked(*_, **__):
         raise Ranked
 
     for module in (recommend, events):
