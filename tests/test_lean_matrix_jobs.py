@@ -18,6 +18,18 @@ def refuse(*_, **__):
     raise AssertionError("not needed here")
 
 
+def test_report_counts_the_cells_that_break_the_laws(spark):
+    cells = [(1, 1, 2), (2, 2, 1), (1, 2, 1), (2, 1, 3), (3, 3, 1), (3, 1, 1), (4, 5, 1), (5, 4, 1), (5, 5, 1), (6, 6, 9)]
+    found = co.matrix_report(spark.createDataFrame(cells, CELLS)).first().asDict()
+    assert found == {"cells": 10, "total": 21, "asymmetric": 3, "above_diagonal": 3}
+
+
+def test_report_joins_no_cells_of_a_sound_matrix(spark, monkeypatch):
+    monkeypatch.setattr(co, "attach_small", refuse)
+    cells = spark.createDataFrame([(1, 1, 2), (2, 2, 1), (1, 2, 1), (2, 1, 1)], CELLS)
+    assert tuple(co.matrix_report(cells).first()) == (4, 5, 0, 0)
+
+
 def test_estimates_keep_no_matrix(spark, tiny, monkeypatch):
     monkeypatch.setattr(co, "write_rows", refuse)
     assert evaluation.estimate_ratings(spark, tiny).count() > 0
