@@ -33,3 +33,11 @@ def test_report_joins_no_cells_of_a_sound_matrix(spark, monkeypatch):
 def test_estimates_keep_no_matrix(spark, tiny, monkeypatch):
     monkeypatch.setattr(co, "write_rows", refuse)
     assert evaluation.estimate_ratings(spark, tiny).count() > 0
+
+
+def test_own_item_scores_read_the_ratings_once(spark, tmp_path):
+    rows = [(1, 10, 2.0), (1, 10, 3.0), (2, 10, 1.0)]
+    spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").write.parquet(str(tmp_path / "r"))
+    scored = scoring.score_rated_items(spark.read.parquet(str(tmp_path / "r")))
+    assert not scored.inputFiles()
+    assert rows_of(scored) == [(1, 10, 25.0), (2, 10, 5.0)]
