@@ -41,3 +41,26 @@ def test_own_item_scores_read_the_ratings_once(spark, tmp_path):
     scored = scoring.score_rated_items(spark.read.parquet(str(tmp_path / "r")))
     assert not scored.inputFiles()
     assert rows_of(scored) == [(1, 10, 25.0), (2, 10, 5.0)]
+
+
+@pytest.mark.parametrize("task_prefs", [5_000_000, 60])
+def test_best_candidates_of_a_factor_model(spark, monkeypatch, task_prefs):
+    monkeypatch.setattr(scoring, "TASK_PREFS", task_prefs)  # the lower one deals users out to several parts
+    dice, k = random.Random(5), 2
+    rated = {(u, u % 5 * 10 + dice.randrange(12)) for u in range(40) for _ in range(6)}
+    users = {u: [dice.random(), dice.random()] for u, _ in rated}
+    items = {i: [dice.random(), dice.random()] for _, i in rated}
+    prefs = spark.createDataFrame([(u, i, 1.0) for u, i in rated], "user_id bigint, item_id bigint, rating double")
+    factors = (spark.createDataFrame(list(side.items()), f"{key} bigint, factors array<float>")
+               for side, key in ((users, "user_id"), (items, "item_id")))
+    found = scoring.best_candidates(prefs, co.cooccurrence(prefs), *factors, k)
+    score = F.udf(lambda u, i: sum(a * b for a, b in zip(users[u], items[i])), "double")
+    best = top_k(found.withColumn("score", score("user_id", "item_id")), k).select("user_id", "rank", "item_id")
+
+    of_user = {u: {i for v, i in rated if v == u} for u in users}
+    want = []
+    for u, own in of_user.items():
+        near = set().union(*(theirs for theirs in of_user.values() if theirs & own)) - own
+        order = sorted(near, key=lambda i: -sum(a * b for a, b in zip(users[u], items[i])))
+        want += [(u, n + 1, i) for n, i in enumerate(order[:k])]
+    assert rows_of(best) == sorted(want, key=repr)
