@@ -64,3 +64,9 @@ def test_best_candidates_of_a_factor_model(spark, monkeypatch, task_prefs):
         order = sorted(near, key=lambda i: -sum(a * b for a, b in zip(users[u], items[i])))
         want += [(u, n + 1, i) for n, i in enumerate(order[:k])]
     assert rows_of(best) == sorted(want, key=repr)
+
+
+def test_copied_preferences_do_not_outweigh_the_matrix(spark):
+    prefs, cells = 1_000_000, 400_000_000
+    parts, blocks, _ = scoring.grid_shape(spark, prefs, 400_000_000_000, cells, 30_000_000)
+    assert 2 * parts * blocks * prefs <= cells
