@@ -4,6 +4,7 @@ import pytest
 
 from conftest import rows_of
 from corater.operators import best_items as bi
+from corater.operators import block_product
 from corater.operators import cooccurrence as co
 from corater.operators import scoring
 from corater.operators.ranking import top_k
@@ -81,3 +82,12 @@ def test_jobs_rank_by_the_columns_that_matter(spark, tiny, tmp_path, monkeypatch
         (tmp_path / "in/ratings/a.dat").write_text("1::2::3\n")  # made up for this test
     with pytest.raises(Ranked):
         job(spark, folder, str(tmp_path / "out")) if folder != tiny else job(spark, folder)
+
+
+def test_workers_need_no_copy_of_the_package(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(block_product, "kernel", lambda function, *_: sent.append(function) or (lambda prefs, rows: prefs))
+    cells = spark.createDataFrame([(1, 1, 1)], "item_id bigint, other_item_id bigint, count bigint")
+    bi.narrow_scores(spark.createDataFrame([(1, 1, 1.0)], "user_id bigint, item_id bigint, rating double"), cells, 2)
+    # the code of this module is sent along with its functions
+    assert [f.__module__ for f in sent] == [block_product.__name__]
