@@ -47,6 +47,21 @@ def test_split_pairs_equal_brute_force(spark):
     assert cells == expected
 
 
+@pytest.mark.parametrize("head", [0, 5, 1000])
+@pytest.mark.parametrize("weight", [None, "n"])
+def test_pairs_sent_as_lists_equal_brute_force(spark, monkeypatch, head, weight):
+    monkeypatch.setattr(co, "HEAD_ITEMS", head)
+    # made up for this test: some users have an item in several rows
+    dice = random.Random(3)
+    rows = [(dice.randrange(20), int(dice.paretovariate(0.6)) % 40, dice.randrange(1, 4)) for _ in range(300)]
+    want = {}
+    for (u, i, n), (v, j, m) in itertools.product(rows, rows):
+        if u == v and i <= j:
+            want[i, j] = want.get((i, j), 0) + (n * m if weight else 1)
+    found = co.pair_counts(spark.createDataFrame(rows, "user_id bigint, item_id bigint, n bigint"), weight, budget=50)
+    assert {(i, j): n for i, j, n in rows_of(found)} == want
+
+
 def test_split_scoring_join_equals_plain_scores(spark):
     prefs = _prefs(spark)
     cooc = co.cooccurrence(prefs)
