@@ -91,3 +91,19 @@ def test_workers_need_no_copy_of_the_package(spark, monkeypatch):
     bi.narrow_scores(spark.createDataFrame([(1, 1, 1.0)], "user_id bigint, item_id bigint, rating double"), cells, 2)
     # the code of this module is sent along with its functions
     assert [f.__module__ for f in sent] == [block_product.__name__]
+
+
+@pytest.mark.parametrize("places_per_product", [0, 10**9])
+@pytest.mark.parametrize("exclude", [False, True])
+def test_stored_matrix_is_read_and_not_counted_again(spark, monkeypatch, exclude, places_per_product):
+    monkeypatch.setattr(bi, "WHOLE_PAIRS", 0)
+    monkeypatch.setattr(bi.column_blocks, "__defaults__", ((3, 12),))
+    monkeypatch.setattr(bi, "PLACES_PER_PRODUCT", places_per_product)
+    monkeypatch.setattr(bi, "cooccurrence_columns", None)
+    if not places_per_product:
+        monkeypatch.setattr(bi, "top_scores", None)  # few products are summed by a join
+    prefs = _prefs(spark, seed=5)
+    cooc = co.cooccurrence(prefs, store=True)
+    scores = scoring.summed_scores(prefs, cooc)
+    want = rows_of(top_k(scoring.exclude_rated_items(scores, prefs) if exclude else scores, 2))
+    assert rows_of(bi.best_items(prefs, 2, exclude, matrix=cooc)) == want
